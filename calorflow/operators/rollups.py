@@ -105,3 +105,20 @@ def multi_resolution(dense: DataFrame, keys: Sequence[str] = ("site", "signal"))
         .groupBy(*keys, "resolution", "period")
         .agg(round_half_even(F.avg("value"), 2).alias("value"))
     )
+
+
+def delta_fallback(hours: DataFrame, counter: str = "Itron Gas volume 1") -> DataFrame:
+    """Hourly gas increment per (site, hour); when a site has no 'diff' value at all, the
+    forward difference of the carried-forward hourly readings ('actual') is used instead
+    (0 for the last hour or where either side is NULL)."""
+    g = hours.where(F.col("signal") == counter)
+    wide = g.groupBy("site", "hour").agg(
+        F.first(F.when(F.col("kind") == "diff", F.col("value")), ignorenulls=True).alias("diff"),
+        F.first(F.when(F.col("kind") == "actual", F.col("value")), ignorenulls=True).alias("actual"),
+    )
+    w = Window.partitionBy("site").orderBy("hour")
+    carried = F.last("actual", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    wide = wide.withColumn("_x", carried)
+    forward = F.coalesce(F.lead("_x").over(w) - F.col("_x"), F.lit(0.0))
+    none = F.count("diff").over(Window.partitionBy("site")) == 0
+    return wide.select("site", "hour", F.when(none, forward).otherwise(F.col("diff")).alias("diff"))

@@ -55,45 +55,66 @@ def snap_to_grid(readings: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
 
 
 def site_spans(series: DataFrame, ts: str = "ts_utc") -> DataFrame:
-    """First and last time per site."""
-    return series.groupBy("site").agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    """First and last time per site, and the sorted set of the site's signal names.
 
+    The signal set is bounded by the loggers' header width, so carrying it as an array
+    keeps the later expansion a narrow ``explode`` instead of a join on ``site`` alone
+    (which would route a whole hot site through one task).
+    """
+    return series.groupBy("site").agg(
+        F.min(ts).alias("first_ts"),
+        F.max(ts).alias("last_ts"),
+        F.array_sort(F.collect_set("signal")).alias("signals"),
+    )
 
-def site_grid(spans: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
-    """Every ``step`` slot from each site's first to last time, inclusive.
 
-    Generated per (site, day) so that a multi-year span becomes many small generator rows
-    instead of one row exploding into millions of slots inside a single task.
-    """
+def _day_chunks(spans: DataFrame, step: int) -> DataFrame:
+    """One generator row per (site, UTC day) of each span, spread over the cluster."""
     day = 86400
     days = spans.select(
-        "site",
+        "*",
         epoch(F.col("first_ts")).alias("t0"),
         epoch(F.col("last_ts")).alias("t1"),
     ).select(
-        "site",
-        "t0",
-        "t1",
-        F.explode(F.sequence(F.floor(F.col("t0") / day) * day, F.floor(F.col("t1") / day) * day, F.lit(day))).alias(
-            "d0"
-        ),
+        "*",
+        F.explode(F.sequence(F.floor(F.col("t0") / day) * day, F.floor(F.col("t1") / day) * day, F.lit(day))).alias("d0"),
     )
     # First slot of the day on the site's own step phase (the first slot is on the grid).
     lo = F.greatest(F.col("t0"), F.col("t0") + F.ceil((F.col("d0") - F.col("t0")) / F.lit(step)) * F.lit(step))
     hi = F.least(F.col("t1"), F.col("d0") + F.lit(day - 1))
+    return days.repartition("site", "d0").select("*", lo.alias("lo"), hi.alias("hi"))
+
+
+def site_grid(spans: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
+    """Every ``step`` slot from each site's first to last time, inclusive.
+
+    Generated per (site, day) so that a multi-year span becomes many small generator rows
+    instead of one row exploding into millions of slots inside a single task.
+    """
     return (
-        days.repartition("site", "d0")
-        .select("site", F.explode(F.sequence(lo, hi, F.lit(step))).alias("t"))
+        _day_chunks(spans, step)
+        .select("site", F.explode(F.sequence("lo", "hi", F.lit(step))).alias("t"))
         .select("site", from_epoch(F.col("t")).alias("ts_utc"))
     )
 
 
+def signal_grid(spans: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
+    """Every (site, signal, slot) cell of the dense series, generated per (site, day)."""
+    return (
+        _day_chunks(spans, step)
+        .select("site", "signals", F.explode(F.sequence("lo", "hi", F.lit(step))).alias("t"))
+        .select("site", F.explode("signals").alias("signal"), from_epoch(F.col("t")).alias("ts_utc"))
+    )
+
+
 def densify_grid(snapped: DataFrame, step: int = SLOT_SECONDS, with_presence: bool = False) -> DataFrame:
     """Dense series: for every signal of a site, one row per slot from the site's first to
-    last slot; NULL where nothing was snapped. ``present`` (optional) marks snapped rows."""
-    signals = snapped.select("site", "signal").distinct()
-    grid = site_grid(site_spans(snapped), step)
-    cells = grid.join(signals, "site")
+    last slot; NULL where nothing was snapped. ``present`` (optional) marks snapped rows.
+
+    The cells are generated per (site, day) and left-joined to the snapped values on the
+    full (site, signal, slot) key, so both sides hash-partition on a high-cardinality key.
+    """
+    cells = signal_grid(site_spans(snapped), step)
     values = snapped.select("site", "signal", "ts_utc", "value", F.lit(True).alias("present"))
     dense = cells.join(values, ["site", "signal", "ts_utc"], "left")
     cols = ["site", "signal", "ts_utc", "value"]
@@ -355,3 +376,65 @@ def counter_rate(dense_counters: DataFrame, keys: Sequence[str] = SERIES_KEYS) -
 
 def counters_only(series: DataFrame) -> DataFrame:
     return series.where(is_counter(F.col("signal")))
+
+
+# ---------------------------------------------------------------- channel selection and shape
+
+
+# Channels dropped as redundant: the second and third gas meters.
+REDUNDANT_SIGNALS = ["Itron Gas volume 2", "Itron Gas volume 3"]
+
+
+def select_signals(readings: DataFrame) -> DataFrame:
+    """Drop backup channels: the extra gas meters and air-temperature variants other than
+    the main 'Weather Temp Air' channel."""
+    sig = F.col("signal")
+    air_variant = sig.startswith("Weather Temp Air") & (sig != F.lit("Weather Temp Air"))
+    return readings.where(~(sig.isin(REDUNDANT_SIGNALS) | air_variant))
+
+
+def pivot_signals(snapped: DataFrame, signals: Sequence[str] | None = None) -> DataFrame:
+    """One wide row per (site, 15 s slot) with a column per signal name.
+
+    Give ``signals`` to fix the columns (an absent signal is an all-NULL column); without
+    it Spark finds the distinct names itself (bounded by ``spark.sql.pivotMaxValues``).
+    """
+    g = snapped.groupBy("site", "ts_utc")
+    p = g.pivot("signal", list(signals)) if signals is not None else g.pivot("signal")
+    return p.agg(F.first("value", ignorenulls=True))
+
+
+# ---------------------------------------------------------------- unit repair of hand-corrected periods
+
+GAS_COUNTER_SIGNAL = "Itron Gas volume 1"
+
+
+def rescale_by_magnitude(dense: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
+    """Repair mixed units by value bands.
+
+    Gas counter: above 1e6 becomes 0, above 100 is divided by 10, and rows before the first
+    value above 0.1 take that value. Water-meter totals between 1 and 1e5 are multiplied by
+    10 (larger totals are kept, as meter 01 logs them in litres already). A positive flow
+    rate of meter 01 is divided by 1000. Other signals pass unchanged. The head fill uses a
+    per-series aggregate joined back, not a window.
+    """
+    sig, v = F.col("signal"), F.col("value")
+    gas = sig == F.lit(GAS_COUNTER_SIGNAL)
+    gas_v = F.when(v > 1e6, F.lit(0.0)).when(v > 100, v / 10).otherwise(v)
+    total = sig.rlike(r"^Belimo[0-9]+ FlowTotal$")
+    rate01 = sig == F.lit("Belimo01 FlowRate")
+    value = (
+        F.when(gas, gas_v)
+        .when(total & v.between(1, 1e5), v * 10)
+        .when(rate01 & (v > 0), v / 1000)
+        .otherwise(v)
+    )
+    out = dense.withColumn("value", value)
+    first = (
+        out.where(gas & (F.col("value") > 0.1))
+        .groupBy(*keys)
+        .agg(F.min(ts).alias("_first_ts"), F.min_by("value", F.col(ts)).alias("_first_v"))
+    )
+    j = out.join(first, list(keys), "left")
+    head = F.col("_first_ts").isNotNull() & (F.col(ts) < F.col("_first_ts"))
+    return j.withColumn("value", F.when(head, F.col("_first_v")).otherwise(F.col("value"))).drop("_first_ts", "_first_v")

@@ -1,20 +1,24 @@
 """The shared telemetry chain: landed logger files -> readings -> 15 s slots -> dense
-series -> minutes.
+series -> minutes -> hours, plus the wide per-minute table used by the energy balance.
 
-Each step is a lazy DataFrame; jobs that reuse a step several times materialize it with
-:func:`stage`, which checkpoints into the shared checkpoint folder so that lost executors
-recompute from the staged table instead of from the raw text.
+Each step is a lazy DataFrame built from the previous one. Jobs that reuse a step many
+times materialize it with :func:`stage`, a reliable checkpoint into the shared folder
+named by ``spark.checkpoint.dir``, so a lost executor recomputes from the staged table
+instead of re-parsing raw text.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorflow.functions.signals import is_counter
-from calorflow.operators import rollups, series
+from calorflow.functions.timecols import to_local
+from calorflow.operators import energy, enrich, rollups, series
 from calorflow.session import checkpoint_root, ensure_utc
-from calorflow.sources import logger
+from calorflow.sources import logger, weather
 from calorflow.tables import read_table
 
 
@@ -30,7 +34,7 @@ def logger_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted readings with their arrival keys."""
+    """Accepted readings with their arrival keys (received_at, file_name, line_no)."""
     return logger.readings_with_arrival(logger_files(spark, folder))
 
 
@@ -52,3 +56,51 @@ def counter_minutes(minute_df: DataFrame) -> DataFrame:
 
 def gauge_minutes(minute_df: DataFrame) -> DataFrame:
     return minute_df.where(~is_counter(F.col("signal")))
+
+
+def deltas(minute_df: DataFrame) -> DataFrame:
+    """Forward per-minute counter increments (signal with ``_diff``)."""
+    return series.counter_delta(counter_minutes(minute_df))
+
+
+def hours(minute_df: DataFrame) -> DataFrame:
+    return rollups.hour_rollup(minute_df, deltas(minute_df))
+
+
+def roles(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.device_roles(snapped(spark, folder).select("site", "signal"))
+
+
+def with_deltas(minute_df: DataFrame) -> DataFrame:
+    """Minute values plus the counter increments as extra ``_diff`` signals."""
+    d = deltas(minute_df).select("site", "signal", "minute", F.col("delta").alias("value"))
+    return minute_df.select("site", "signal", "minute", "value").unionByName(d)
+
+
+def wide(minute_df: DataFrame, role_df: DataFrame) -> DataFrame:
+    return energy.wide_minutes(with_deltas(minute_df), role_df)
+
+
+@dataclass
+class Weather:
+    """Parsed station tables of a deployment folder."""
+
+    sites: DataFrame
+    hourly: DataFrame
+    soil: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Weather:
+        return cls(
+            sites=read_table(spark, folder, "sites"),
+            hourly=weather.weather_hourly_parse(read_table(spark, folder, "weather_hourly")),
+            soil=weather.soil_temperature(read_table(spark, folder, "soil_hourly")),
+        )
+
+
+def local_weather(wide_df: DataFrame) -> DataFrame:
+    return wide_df.select("site", "minute", "air_temp", "air_pressure", "humidity")
+
+
+def local_day(ts: str = "minute"):
+    return F.to_date(to_local(F.col(ts)))

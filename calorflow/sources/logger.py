@@ -81,6 +81,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     Large deployments read many splits and keep their natural partitioning; a tiny table
     stored as one row group would otherwise be parsed by a single task.
     """
+    if files.isStreaming:
+        return files
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
@@ -196,7 +198,11 @@ def logger_rejects(files: DataFrame) -> DataFrame:
 
 def readings_with_arrival(files: DataFrame) -> DataFrame:
     """Accepted readings plus the arrival order keys (received_at, triple position)."""
-    lines = parsed_lines(files).where(F.col("reason").isNull())
+    return explode_readings(parsed_lines(files).where(F.col("reason").isNull()))
+
+
+def explode_readings(lines: DataFrame) -> DataFrame:
+    """One row per kept triple of accepted lines (output of :func:`parsed_lines`)."""
     exploded = lines.select(
         "site",
         "file_name",
@@ -252,3 +258,39 @@ READING_COLUMNS = [
 def logger_readings(files: DataFrame) -> DataFrame:
     """One reading per accepted triple, named from the file's own header."""
     return readings_with_arrival(files).select(*READING_COLUMNS)
+
+
+def signal_conflicts(catalog: DataFrame) -> DataFrame:
+    """Signal names declared with more than one (number, unit, tag) across a site's files."""
+    return (
+        catalog.groupBy("site", "signal")
+        .agg(
+            F.count_distinct(F.struct("signal_no", "unit", "tag")).cast("int").alias("variants"),
+            F.array_sort(F.collect_set("unit")).alias("units"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+def variant_order(catalog: DataFrame) -> DataFrame:
+    """First appearance (received_at, file_name, position) of each (site, signal, number,
+    unit, tag) variant in the site's files; a table of a few rows per signal."""
+    return catalog.groupBy("site", "signal", "signal_no", "unit", "tag").agg(
+        F.min(F.struct("received_at", "file_name", "position")).alias("first_seen")
+    )
+
+
+def coalesce_signals(spark, files: DataFrame) -> DataFrame:
+    """One value per (file, line, signal name): the first non-null among the line's
+    readings of that name, in order of the variants' first appearance."""
+    from calorflow.functions.dims import small
+
+    order = small(variant_order(signal_catalog(files)))
+    readings = readings_with_arrival(files)
+    keys = ["site", "signal", "signal_no", "unit", "tag"]
+    cond = [readings[k].eqNullSafe(order[k]) for k in keys]
+    j = readings.join(order, cond, "left").select(
+        readings["site"], "file_name", "line_no", "ts_utc", readings["signal"], "value", "first_seen"
+    )
+    ranked = F.when(F.col("value").isNotNull(), F.col("first_seen"))
+    return j.groupBy("site", "file_name", "line_no", "ts_utc", "signal").agg(F.min_by("value", ranked).alias("value"))
