@@ -171,14 +171,16 @@ def cop_inputs(wide: DataFrame, sites: DataFrame) -> DataFrame:
     return w.select("*", t_out.alias("_t_hp"))
 
 
-def rated_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
+def with_rated_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
+    """``wide`` plus the rated COP of pumps 1 and 2 (``cop1``, ``cop2``)."""
     w = cop_inputs(wide, sites)
-    return w.select(
-        "site",
-        "minute",
-        rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power1"), RATED_POWER_W[1]).alias("cop1"),
-        rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power2"), RATED_POWER_W[2]).alias("cop2"),
-    )
+    w = w.withColumn("cop1", rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power1"), RATED_POWER_W[1]))
+    w = w.withColumn("cop2", rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power2"), RATED_POWER_W[2]))
+    return w.drop("_t_hp", "_swapped")
+
+
+def rated_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
+    return with_rated_cop(wide, sites).select("site", "minute", "cop1", "cop2")
 
 
 def weighted_cop_columns(cop1: Column, cop2: Column, p1: Column, p2: Column) -> list[Column]:
@@ -194,11 +196,14 @@ def weighted_cop_columns(cop1: Column, cop2: Column, p1: Column, p2: Column) ->
     ]
 
 
+def with_weighted_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
+    """``wide`` plus rated COPs, the power-weighted COP and the expected heat columns."""
+    w = with_rated_cop(wide, sites)
+    return w.select("*", *weighted_cop_columns(F.col("cop1"), F.col("cop2"), F.col("power1"), F.col("power2")))
+
+
 def weighted_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
-    w = cop_inputs(wide, sites)
-    c1 = rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power1"), RATED_POWER_W[1])
-    c2 = rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power2"), RATED_POWER_W[2])
-    return w.select("site", "minute", *weighted_cop_columns(c1, c2, F.col("power1"), F.col("power2")))
+    return with_weighted_cop(wide, sites).select("site", "minute", "cop_weighted", "q1", "q2", "q_total")
 
 
 # ---------------------------------------------------------------- enthalpy
@@ -235,30 +240,54 @@ class EnthalpyGrid:
             expr = F.when(x <= F.lit(axis[i]), F.lit(max(i, 1))).otherwise(expr)
         return expr
 
-    def lookup(self, t: Column, p: Column) -> Column:
-        """Bilinear h at (t, p): linear in p, then in T; extrapolated below the grid, NULL
-        above the largest value on either axis or for a NULL input."""
+    def add(self, df: DataFrame, t: str, p: str, out: str) -> DataFrame:
+        """``df`` with column ``out`` = bilinear h at (t, p): linear in p, then in T;
+        extrapolated below the grid, NULL above the largest value on either axis or for a
+        NULL input.
+
+        Built as three projections (cell index, corners, interpolation) so each
+        sub-expression is evaluated once per row.
+        """
         pa = F.array(*[F.lit(v) for v in self.pressures])
         ta = F.array(*[F.lit(v) for v in self.temperatures])
         h = F.array(*[F.array(*[F.lit(v) for v in row]) for row in self.values])
-        ip = self._cell(self.pressures, p)
-        it = self._cell(self.temperatures, t)
-        p0, p1 = F.element_at(pa, ip), F.element_at(pa, ip + 1)
-        t0, t1 = F.element_at(ta, it), F.element_at(ta, it + 1)
+        tag = f"_{out}"
+        x_t, x_p = F.col(t), F.col(p)
+        staged = df.withColumn(f"{tag}_ip", self._cell(self.pressures, x_p)).withColumn(
+            f"{tag}_it", self._cell(self.temperatures, x_t)
+        )
+        ip, it = F.col(f"{tag}_ip"), F.col(f"{tag}_it")
 
         def at(i_p: Column, i_t: Column) -> Column:
             return F.element_at(F.element_at(h, i_p), i_t)
 
-        fp = (p - p0) / (p1 - p0)
-        h_t0 = at(ip, it) + (at(ip + 1, it) - at(ip, it)) * fp
-        h_t1 = at(ip, it + 1) + (at(ip + 1, it + 1) - at(ip, it + 1)) * fp
-        value = h_t0 + (h_t1 - h_t0) * (t - t0) / (t1 - t0)
-        inside = (p <= F.lit(self.pressures[-1])) & (t <= F.lit(self.temperatures[-1]))
-        return F.when(inside, value)
+        corners = {
+            "p0": F.element_at(pa, ip),
+            "p1": F.element_at(pa, ip + 1),
+            "t0": F.element_at(ta, it),
+            "t1": F.element_at(ta, it + 1),
+            "h00": at(ip, it),
+            "h10": at(ip + 1, it),
+            "h01": at(ip, it + 1),
+            "h11": at(ip + 1, it + 1),
+        }
+        staged = staged.select("*", *[c.alias(f"{tag}_{k}") for k, c in corners.items()])
+
+        def c(k: str) -> Column:
+            return F.col(f"{tag}_{k}")
+
+        staged = staged.withColumn(f"{tag}_fp", (x_p - c("p0")) / (c("p1") - c("p0")))
+        staged = staged.withColumn(f"{tag}_ht0", c("h00") + (c("h10") - c("h00")) * c("fp")).withColumn(
+            f"{tag}_ht1", c("h01") + (c("h11") - c("h01")) * c("fp")
+        )
+        value = c("ht0") + (c("ht1") - c("ht0")) * (x_t - c("t0")) / (c("t1") - c("t0"))
+        inside = (x_p <= F.lit(self.pressures[-1])) & (x_t <= F.lit(self.temperatures[-1]))
+        helpers = [f"{tag}_{k}" for k in ["ip", "it", *corners, "fp", "ht0", "ht1"]]
+        return staged.withColumn(out, F.when(inside, value)).drop(*helpers)
 
 
 def bilinear_lookup(points: DataFrame, grid: EnthalpyGrid, t: str = "gas_in_temp", p: str = "pgas_abs") -> DataFrame:
-    return points.select("site", "minute", grid.lookup(F.col(t), F.col(p)).alias("enthalpy"))
+    return grid.add(points, t, p, "enthalpy").select("site", "minute", "enthalpy")
 
 
 def stream_minutes(decoded: DataFrame) -> DataFrame:
@@ -275,7 +304,8 @@ def stream_minutes(decoded: DataFrame) -> DataFrame:
 def gas_heat_demand(streams: DataFrame, inlet_enthalpy: DataFrame, grid: EnthalpyGrid) -> DataFrame:
     """Per (site, stream, minute): mass flow, inlet and outlet enthalpy, rise and heat."""
     j = streams.join(inlet_enthalpy.select("site", "minute", F.col("enthalpy").alias("h_in")), ["site", "minute"], "left")
-    h_out = grid.lookup(F.col("temperature"), F.col("pressure"))
+    j = grid.add(j, "temperature", "pressure", "h_out")
+    h_out = F.col("h_out")
     diff = h_out - F.col("h_in")
     rise = F.when(diff < 0, F.lit(0.0)).otherwise(diff)
     mass = F.col("flow") * F.lit(GAS_DENSITY)

@@ -2,7 +2,7 @@
 series -> minutes -> hours, plus the wide per-minute table used by the energy balance.
 
 Each step is a lazy DataFrame built from the previous one. Jobs that reuse a step many
-times materialize it with :func:`stage`, a reliable checkpoint into the shared folder
+times materialize it with :func:`stage`, a Parquet table written under the shared folder
 named by ``spark.checkpoint.dir``, so a lost executor recomputes from the staged table
 instead of re-parsing raw text.
 """
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from calorflow.functions.signals import is_counter
 from calorflow.functions.timecols import to_local
 from calorflow.operators import energy, enrich, rollups, series
-from calorflow.session import checkpoint_root, ensure_utc
+from calorflow.session import ensure_utc, scratch_dir
 from calorflow.sources import logger, weather
 from calorflow.tables import read_table
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialize a reused intermediate table (reliable checkpoint, shared folder)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialize a reused intermediate table as Parquet in the shared checkpoint folder
+    and continue from the written table (computed once, lineage cut, survives executor
+    loss)."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def logger_files(spark: SparkSession, folder: str) -> DataFrame:

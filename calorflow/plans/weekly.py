@@ -47,7 +47,7 @@ def repaired_dense(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     w = Weather.read(spark, folder)
     snapped = enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
-    dense = stage(series.densify_grid(snapped, with_presence=True))
+    dense = stage(series.densify_grid(snapped, with_presence=True), "dense")
     kept = series.drop_empty_rows(dense).select("site", "ts_utc")
 
     gauges = dense.where(is_interpolable_gauge(F.col("signal"))).select("site", "signal", "ts_utc", "value")
@@ -94,7 +94,7 @@ def minute_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Wide minute table with measured, auxiliary and calculated report columns."""
     w = Weather.read(spark, folder)
     sites = read_table(spark, folder, "sites")
-    minutes = repaired_minutes(spark, folder)
+    minutes = stage(repaired_minutes(spark, folder), "minutes")
     roles = telemetry.roles(spark, folder)
     wide = telemetry.wide(minutes, roles)
 
@@ -114,14 +114,9 @@ def minute_balance(spark: SparkSession, folder: str) -> DataFrame:
     balance = energy.minute_balance(wide, sites, energy.gas_heat_per_minute(demand))
     balance = balance.join(stream_columns(decoded), ["site", "minute"], "left")
 
-    cops = energy.cop_inputs(balance, sites)
-    c1 = energy.rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power1"), energy.RATED_POWER_W[1])
-    c2 = energy.rated_cop_expr(F.col("air_temp"), F.col("_t_hp"), F.col("power2"), energy.RATED_POWER_W[2])
-    out = cops.select(
-        "*", c1.alias("cop1"), c2.alias("cop2"), *energy.weighted_cop_columns(c1, c2, F.col("power1"), F.col("power2"))
-    ).drop("_t_hp", "_swapped")
+    out = energy.with_weighted_cop(balance, sites)
     gas_l_h = (F.col("gas_delta") * F.lit(60000.0)).alias("gas_l_h")
-    return stage(out.select("*", gas_l_h))
+    return stage(out.select("*", gas_l_h), "minute-balance")
 
 
 def hourly_balance(minute_table: DataFrame) -> DataFrame:
