@@ -336,7 +336,15 @@ def counter_combine(repaired: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts:
     """Counter reading used downstream: edges take the first / last valid value; a series
     with no value is 0 throughout. The signal gets the ``_actual`` suffix."""
     df = _neighbours(repaired, keys, ts, F.lit(0))
-    value = F.coalesce(F.col("value"), F.col("_next.v"), F.col("_prev.v"), F.lit(0.0))
+    lead_in = F.col("_prev").isNull()
+    trail = F.col("_next").isNull()
+    none = lead_in & trail
+    value = F.coalesce(
+        F.col("value"),
+        F.when(none, F.lit(0.0)),
+        F.when(lead_in, F.col("_next.v")),
+        F.when(trail, F.col("_prev.v")),
+    )
     out = df.withColumn("value", value).drop("_rn", "_x", "_prev", "_next")
     if "signal" in keys:
         out = out.withColumn("signal", F.concat(F.col("signal"), F.lit("_actual")))

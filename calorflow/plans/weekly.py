@@ -167,6 +167,12 @@ def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=
     )
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
+
+
 def minute_report(spark: SparkSession, folder: str) -> DataFrame:
     """Minute report columns (codes, descriptions and units in the column metadata)."""
     return reporting.report_projection(minute_balance(spark, folder), ts="minute")
@@ -204,7 +210,8 @@ def weekly_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     for name, df in tables.items():
         path = os.path.join(out, name)
         df.write.mode("overwrite").partitionBy("site", "iso_year", "iso_week").parquet(path)
-        stored = spark.read.parquet(path)
+        # A run without any complete week writes no data files; report nothing for it.
+        stored = spark.read.schema(df.schema).parquet(path) if _has_data(spark, path) else df.limit(0)
         summaries.append(
             stored.groupBy("site", "iso_year", "iso_week", "label").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name))
         )
