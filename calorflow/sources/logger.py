@@ -65,7 +65,7 @@ def _first_time(lines: Column) -> Column:
 def logger_scan(files: DataFrame) -> DataFrame:
     """One row per landed file: whether it is read, its log date and its data line count."""
     lines = file_lines(F.col("body"))
-    return files.select(
+    return spread_files(files).select(
         "site",
         "file_name",
         "received_at",
