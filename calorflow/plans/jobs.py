@@ -461,7 +461,7 @@ def period_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_by_unit(spark: SparkSession, folder: str) -> DataFrame:
-    units = reporting.signal_units(telemetry.arrivals(spark, folder))
+    units = reporting.signal_units(logger.signal_catalog(telemetry.logger_files(spark, folder)))
     return reporting.round_by_unit(telemetry.minutes(spark, folder), units)
 
 

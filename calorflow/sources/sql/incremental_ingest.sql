@@ -1,4 +1,4 @@
--- uses: logger_lines
+-- uses: _logger_lines
 SELECT site, log_date, CAST(count(*) AS INTEGER) AS files,
        log_date < max(log_date) OVER (PARTITION BY site) AS sealed,
        NOT (log_date < max(log_date) OVER (PARTITION BY site)) AS reread

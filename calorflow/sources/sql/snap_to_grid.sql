@@ -1,4 +1,4 @@
--- uses: logger_lines
+-- uses: _logger_lines
 SELECT site,
        to_timestamp(floor((epoch(ts_utc) + 7) / 15) * 15)::TIMESTAMP AS ts_utc,
        signal,

@@ -2,7 +2,8 @@
 
 Each ``.sql`` file under a package's ``sql/`` folder states, in DuckDB SQL over the input
 tables registered as views under their own names, what one job returns. A file whose
-first line is ``-- uses: NAME`` continues the common table expressions of ``NAME.sql``.
+first line is ``-- uses: NAME`` continues the common table expressions of ``NAME.sql``;
+files named with a leading underscore hold only such shared expressions.
 They serve as independent statements of the results for tests.
 """
 
@@ -39,6 +40,6 @@ def reference_names() -> list[str]:
     for folder in _FOLDERS:
         if os.path.isdir(folder):
             for f in sorted(os.listdir(folder)):
-                if f.endswith(".sql") and f != "logger_lines.sql":
+                if f.endswith(".sql") and not f.startswith("_"):
                     names.append(f[:-4])
     return names
