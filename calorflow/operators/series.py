@@ -111,15 +111,20 @@ def densify_grid(snapped: DataFrame, step: int = SLOT_SECONDS, with_presence: bo
     """Dense series: for every signal of a site, one row per slot from the site's first to
     last slot; NULL where nothing was snapped. ``present`` (optional) marks snapped rows.
 
-    The cells are generated per (site, day) and left-joined to the snapped values on the
-    full (site, signal, slot) key, so both sides hash-partition on a high-cardinality key.
+    The empty cells are generated per (site, day) and merged with the snapped values by a
+    union and one aggregation on the full (site, signal, slot) key: a single hash shuffle
+    on a high-cardinality key, with map-side combining, instead of a two-sided join.
     """
-    cells = signal_grid(site_spans(snapped), step)
+    cells = signal_grid(site_spans(snapped), step).select(
+        "site", "signal", "ts_utc", F.lit(None).cast("double").alias("value"), F.lit(False).alias("present")
+    )
     values = snapped.select("site", "signal", "ts_utc", "value", F.lit(True).alias("present"))
-    dense = cells.join(values, ["site", "signal", "ts_utc"], "left")
+    dense = cells.unionByName(values).groupBy("site", "signal", "ts_utc").agg(
+        F.max("value").alias("value"), F.bool_or("present").alias("present")
+    )
     cols = ["site", "signal", "ts_utc", "value"]
     if with_presence:
-        cols.append(F.coalesce(F.col("present"), F.lit(False)).alias("present"))
+        cols.append("present")
     return dense.select(*cols)
 
 
@@ -150,7 +155,7 @@ def dst_dedup(series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
 def order_audit(readings: DataFrame) -> DataFrame:
     """Accepted lines whose time is earlier than the previous accepted line of the file."""
     lines = readings.select("site", "file_name", "line_no", "ts_utc").distinct()
-    w = Window.partitionBy("file_name").orderBy("line_no")
+    w = Window.partitionBy("site", "file_name").orderBy("line_no")
     return (
         lines.withColumn("prev_ts_utc", F.lag("ts_utc").over(w))
         .where(F.col("ts_utc") < F.col("prev_ts_utc"))

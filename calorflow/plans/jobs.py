@@ -209,7 +209,7 @@ def minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hour_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.hours(telemetry.minutes(spark, folder))
+    return telemetry.hours(_minutes(spark, folder))
 
 
 def multi_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,8 +270,23 @@ def substitute_signal(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.substitute_signal(tgas, w.sites, enrich.soil_to_site(slots, w.sites, w.soil))
 
 
+def _minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute rollup written once per job, for jobs that read it several times."""
+    return telemetry.stage(telemetry.minutes(spark, folder), "minutes")
+
+
+def _roles_of(minutes: DataFrame) -> DataFrame:
+    """Meter roles from the signal names of the minute table (the same names as the slots)."""
+    return enrich.device_roles(minutes.select("site", "signal"))
+
+
+def _wide_of(minutes: DataFrame) -> DataFrame:
+    return telemetry.wide(minutes, _roles_of(minutes))
+
+
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.wide(telemetry.minutes(spark, folder), telemetry.roles(spark, folder))
+    """Wide per-(site, minute) table, written once since the energy jobs read it repeatedly."""
+    return telemetry.stage(_wide_of(_minutes(spark, folder)), "wide")
 
 
 def site_weather_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +302,8 @@ def _hourly_air(minutes: DataFrame) -> DataFrame:
 
 def weather_override(spark: SparkSession, folder: str) -> DataFrame:
     w = Weather.read(spark, folder)
-    minutes = telemetry.minutes(spark, folder)
-    local = telemetry.local_weather(telemetry.wide(minutes, telemetry.roles(spark, folder)))
+    minutes = _minutes(spark, folder)
+    local = telemetry.local_weather(telemetry.stage(_wide_of(minutes), "wide"))
     station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)
     return enrich.weather_override(local, _hourly_air(minutes), station)
 
@@ -302,8 +317,8 @@ def weather_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_provenance(spark: SparkSession, folder: str) -> DataFrame:
     w = Weather.read(spark, folder)
-    minutes = telemetry.minutes(spark, folder)
-    local = telemetry.local_weather(telemetry.wide(minutes, telemetry.roles(spark, folder)))
+    minutes = _minutes(spark, folder)
+    local = telemetry.local_weather(telemetry.stage(_wide_of(minutes), "wide"))
     station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)
     overridden = enrich.weather_override(local, _hourly_air(minutes), station)
     return enrich.weather_provenance(local, overridden)
@@ -377,13 +392,14 @@ def total_power(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heat_flow(spark: SparkSession, folder: str) -> DataFrame:
-    roles = telemetry.roles(spark, folder)
-    wide = telemetry.wide(telemetry.minutes(spark, folder), roles)
+    minutes = _minutes(spark, folder)
+    roles = _roles_of(minutes)
+    wide = telemetry.wide(minutes, roles)
     return energy.heat_flow(wide, read_table(spark, folder, "sites"), roles)
 
 
 def flow_from_counter(spark: SparkSession, folder: str) -> DataFrame:
-    minutes = telemetry.minutes(spark, folder)
+    minutes = _minutes(spark, folder)
     return energy.flow_from_counter(minutes, telemetry.deltas(minutes))
 
 

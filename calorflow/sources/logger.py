@@ -30,12 +30,14 @@ _REST = 1 << 30
 REJECT_REASONS = ["no_triples", "incomplete_triple", "bad_time", "unknown_signal", "bad_token"]
 
 
-def file_lines(body: Column) -> Column:
-    """Split at LF, drop a preceding CR and one trailing ';' per line, drop an empty last line."""
-    no_cr = F.regexp_replace(body, "\r(?=\n)|\r$", "")
-    cleaned = F.split(F.regexp_replace(no_cr, "(?md);$", ""), "\n")
-    n = F.size(cleaned)
-    return F.when(F.element_at(cleaned, -1) == "", F.slice(cleaned, 1, n - 1)).otherwise(cleaned)
+def raw_lines(body: Column) -> Column:
+    """The file's lines, split at LF with a CR before the LF removed (one regex pass)."""
+    return F.split(body, "\r?\n")
+
+
+def clean_line(line: Column) -> Column:
+    """A line without a CR at the very end of the file and without one trailing ';'."""
+    return F.regexp_replace(line, "(?d);?\r?$", "")
 
 
 def parse_time(token: Column) -> Column:
@@ -49,7 +51,8 @@ def is_accepted(file_name: Column) -> Column:
 
 
 def _header_fields(lines: Column, index: int) -> Column:
-    line = F.try_element_at(lines, F.lit(index))
+    """Fields of header line ``index`` (1-based) of the raw lines, first field dropped."""
+    line = clean_line(F.try_element_at(lines, F.lit(index)))
     return F.slice(F.split(line, ";"), 2, _REST)
 
 
@@ -58,14 +61,15 @@ def _data_lines(lines: Column) -> Column:
 
 
 def _first_time(lines: Column) -> Column:
-    first = F.try_element_at(_data_lines(lines), F.lit(1))
+    first = clean_line(F.try_element_at(_data_lines(lines), F.lit(1)))
     return parse_time(F.try_element_at(F.split(first, ";"), F.lit(2)))
 
 
 def logger_scan(files: DataFrame) -> DataFrame:
     """One row per landed file: whether it is read, its log date and its data line count."""
-    lines = file_lines(F.col("body"))
-    return spread_files(files).select(
+    split = spread_files(files).select("site", "file_name", "received_at", raw_lines(F.col("body")).alias("raw"))
+    lines = F.col("raw")
+    return split.select(
         "site",
         "file_name",
         "received_at",
@@ -94,7 +98,7 @@ def _accepted_files(files: DataFrame) -> DataFrame:
     """Accepted files with their split lines, header arrays and log date."""
     return (
         spread_files(files.where(is_accepted(F.col("file_name"))))
-        .select("site", "file_name", "received_at", file_lines(F.col("body")).alias("lines"))
+        .select("site", "file_name", "received_at", raw_lines(F.col("body")).alias("lines"))
         .select(
             "site",
             "file_name",
@@ -154,8 +158,9 @@ def parsed_lines(files: DataFrame) -> DataFrame:
         "hdr_name",
         "hdr_unit",
         "hdr_tag",
-        F.posexplode("lines").alias("pos", "line"),
-    ).where((F.col("pos") >= HEADER_LINES) & F.col("line").startswith("D;"))
+        F.posexplode("lines").alias("pos", "raw_line"),
+    ).where((F.col("pos") >= HEADER_LINES) & F.col("raw_line").startswith("D;"))
+    lines = lines.withColumn("line", clean_line(F.col("raw_line"))).drop("raw_line")
 
     fields = F.split(F.col("line"), ";")
     rest = F.regexp_extract(F.col("line"), "^D;[^;]*;(.*)$", 1)
