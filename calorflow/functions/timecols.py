@@ -59,3 +59,10 @@ def round_half_even(x: Column, decimals: int) -> Column:
 def finite(x: Column) -> Column:
     """NULL for NaN and infinities, so comparisons never see them."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of the non-null values from an exact decimal sum, so the result does not depend
+    on the order in which partial sums are combined (and ties round the same every run)."""
+    total = F.sum(x.cast("decimal(38,10)")).cast("double")
+    return F.try_divide(total, F.count(x).cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from calorflow.functions.dims import small
 from calorflow.functions.signals import belimo_number
-from calorflow.functions.timecols import hour_of
+from calorflow.functions.timecols import exact_mean, hour_of
 from calorflow.operators.enrich import ROLES
 
 # Logged channel names and the wide column each one becomes.
@@ -399,9 +399,9 @@ def hourly(
     part = ["site", "hour"]
     w = wide.withColumn("hour", hour_of(F.col(ts)))
     w = w.select("*", *[_run_start(g, part, ts).alias(f"_run_{g}") for g in guards])
-    aggs = [F.when(~F.bool_or(f"_run_{c}"), F.avg(c)).alias(c) for c in guarded_means]
+    aggs = [F.when(~F.bool_or(f"_run_{c}"), exact_mean(F.col(c))).alias(c) for c in guarded_means]
     aggs += [F.when(~F.bool_or(f"_run_{g}"), F.sum(c)).alias(c) for c, g in guarded_sums.items()]
-    aggs += [F.avg(c).alias(c) for c in means if c not in guarded_means]
+    aggs += [exact_mean(F.col(c)).alias(c) for c in means if c not in guarded_means]
     return w.groupBy(*part).agg(*aggs)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calorflow.functions.signals import is_counter
-from calorflow.functions.timecols import hour_of, minute_of, round_half_even
+from calorflow.functions.timecols import exact_mean, hour_of, minute_of, round_half_even
 
 NULL_RUN = 5
 
@@ -27,7 +27,7 @@ def minute_rollup(dense: DataFrame, keys: Sequence[str] = ("site", "signal"), co
     return (
         dense.withColumn("_counter", counter)
         .groupBy(*keys, minute_of(F.col("ts_utc")).alias("minute"))
-        .agg(F.when(F.first("_counter"), first_valid).otherwise(F.avg("value")).alias("value"))
+        .agg(F.when(F.first("_counter"), first_valid).otherwise(exact_mean(F.col("value"))).alias("value"))
     )
 
 
@@ -63,7 +63,7 @@ def hour_rollup(minutes: DataFrame, deltas: DataFrame | None = None) -> DataFram
     first_valid = F.min_by("value", F.when(F.col("value").isNotNull(), F.col("minute")))
     agg = m.groupBy(*keys).agg(
         F.bool_or("_run").alias("_blank"),
-        F.avg("value").alias("_mean"),
+        exact_mean(F.col("value")).alias("_mean"),
         F.sum("delta").alias("_sum"),
         first_valid.alias("_first"),
         F.first(counter).alias("_counter"),
@@ -78,21 +78,6 @@ def hour_rollup(minutes: DataFrame, deltas: DataFrame | None = None) -> DataFram
     return agg.select("site", "signal", F.inline(kinds), "hour").select("site", "signal", "kind", "hour", "value")
 
 
-def guarded_hourly(
-    wide: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("site",), ts: str = "minute", extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Hourly means of wide minute columns, each NULL when its own minute series holds
-    ``NULL_RUN`` consecutive NULLs within the hour. All flags share one window spec."""
-    w = wide.withColumn("hour", hour_of(F.col(ts)))
-    part = [*keys, "hour"]
-    flags = [null_run_flag(F.col(c), part, ts).alias(f"_run_{c}") for c in columns]
-    w = w.select("*", *flags)
-    aggs = []
-    for c in columns:
-        aggs.append(F.when(~F.bool_or(f"_run_{c}"), F.avg(c)).alias(c))
-    return w.groupBy(*part).agg(*aggs, *extra)
-
-
 def multi_resolution(dense: DataFrame, keys: Sequence[str] = ("site", "signal")) -> DataFrame:
     """Unguarded minute and hour means, 2 decimals, in one aggregation: each row is fanned
     out to its minute and its hour before the shuffle."""
@@ -103,7 +88,7 @@ def multi_resolution(dense: DataFrame, keys: Sequence[str] = ("site", "signal"))
     return (
         dense.select(*keys, "value", F.inline(periods))
         .groupBy(*keys, "resolution", "period")
-        .agg(round_half_even(F.avg("value"), 2).alias("value"))
+        .agg(round_half_even(exact_mean(F.col("value")), 2).alias("value"))
     )
 
 

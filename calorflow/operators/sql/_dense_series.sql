@@ -19,7 +19,7 @@ minutes AS (
     SELECT site, signal, date_trunc('minute', ts_utc) AS minute,
            CASE WHEN signal = 'Itron Gas volume 1' OR ends_with(signal, 'FlowTotal')
                 THEN arg_min(value, ts_utc) FILTER (WHERE value IS NOT NULL)
-                ELSE avg(value) END AS value
+                ELSE (CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / CAST(count(value) AS DOUBLE)) END AS value
     FROM dense
     GROUP BY site, signal, date_trunc('minute', ts_utc)
 )

@@ -18,7 +18,7 @@ flagged AS (
                      ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
 hourly AS (
-    SELECT site, signal, hour, bool_or(run_start) AS blank, avg(value) AS mean, sum(delta) AS total,
+    SELECT site, signal, hour, bool_or(run_start) AS blank, (CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / CAST(count(value) AS DOUBLE)) AS mean, sum(delta) AS total,
            arg_min(value, minute) FILTER (WHERE value IS NOT NULL) AS first_value,
            (signal = 'Itron Gas volume 1' OR ends_with(signal, 'FlowTotal')) AS counter
     FROM flagged GROUP BY site, signal, hour

@@ -209,7 +209,8 @@ def weekly_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     summaries = []
     for name, df in tables.items():
         path = os.path.join(out, name)
-        df.write.mode("overwrite").partitionBy("site", "iso_year", "iso_week").parquet(path)
+        # Only the (site, week) partitions written here are replaced.
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("site", "iso_year", "iso_week").parquet(path)
         # A run without any complete week writes no data files; report nothing for it.
         stored = spark.read.schema(df.schema).parquet(path) if _has_data(spark, path) else df.limit(0)
         summaries.append(

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("n", None)
-        return ("f", round(v, 6) + 0.0)
+        return ("f", v + 0.0)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if v is None:
@@ -40,12 +40,31 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _sort_key(row):
+    return tuple((k, round(v, 3)) if k == "f" else (k, v) for k, v in row)
+
+
 def rows_of_sql(con, sql: str, columns: list[str]):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return sorted(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_sort_key)
 
 
 def rows_of_spark(df, columns: list[str]):
-    return sorted(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()), key=_sort_key)
+
+
+def _close(a, b):
+    if a[0] == "f" and b[0] == "f":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    if a[0] == "l" and b[0] == "l":
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
+def same_rows(got, expected):
+    """True when both sorted row lists agree, floats within a relative 1e-9."""
+    if len(got) != len(expected):
+        return False
+    return all(len(g) == len(e) and all(_close(x, y) for x, y in zip(g, e)) for g, e in zip(got, expected))

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from reference import duck, rows_of_spark, rows_of_sql
+from reference import duck, rows_of_spark, rows_of_sql, same_rows
 
 from calorflow.plans import jobs
 from calorflow.sql import reference_names, reference_sql
@@ -20,4 +20,5 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     expected = rows_of_sql(duck(folder), reference_sql(name), columns)
     got = rows_of_spark(df, columns)
     assert len(got) == len(expected)
-    assert got == expected
+    mismatch = next((i for i, (g, e) in enumerate(zip(got, expected)) if not same_rows([g], [e])), None)
+    assert mismatch is None, (got[mismatch], expected[mismatch])
