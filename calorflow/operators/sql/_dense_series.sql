@@ -10,7 +10,7 @@ spans AS (SELECT site, min(ts_utc) AS t0, max(ts_utc) AS t1 FROM snapped GROUP B
 site_signals AS (SELECT DISTINCT site, signal FROM snapped),
 grid AS (SELECT site, unnest(generate_series(t0, t1, INTERVAL 15 SECOND)) AS ts_utc FROM spans),
 dense AS (
-    SELECT g.site, s.signal, g.ts_utc, v.value
+    SELECT g.site, s.signal, g.ts_utc, v.value, v.ts_utc IS NOT NULL AS present
     FROM grid g
     JOIN site_signals s ON s.site = g.site
     LEFT JOIN snapped v ON v.site = g.site AND v.signal = s.signal AND v.ts_utc = g.ts_utc
