@@ -1,7 +1,7 @@
 -- uses: _logger_lines
 -- Continues the logger steps: 15 s slots, the dense grid per site and the minute rollup.
 , snapped AS (
-    SELECT site, to_timestamp(floor((epoch(ts_utc) + 7) / 15) * 15)::TIMESTAMP AS ts_utc, signal,
+    SELECT site, (to_timestamp(floor((epoch(ts_utc) + 7) / 15) * 15) AT TIME ZONE 'UTC') AS ts_utc, signal,
            arg_max(value, struct_pack(r := received_at, f := file_name, l := line_no)) FILTER (WHERE value IS NOT NULL) AS value
     FROM readings
     GROUP BY ALL

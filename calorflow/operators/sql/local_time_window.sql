@@ -1,2 +1,2 @@
 -- uses: _dense_series
-SELECT site, ts_utc, timezone('Europe/Amsterdam', ts_utc::TIMESTAMPTZ) AS ts_local, signal, value FROM snapped
+SELECT site, ts_utc, timezone('Europe/Amsterdam', timezone('UTC', ts_utc)) AS ts_local, signal, value FROM snapped
