@@ -142,7 +142,7 @@ _VALID_TRIPLES = f"^[^;]*;{_VALUE};[^;]*(?:;[^;]*;{_VALUE};[^;]*)*$"
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:
-    """One row per ``D;`` line of an accepted file, with its verdict and its triples.
+    """One row per ``D;`` line of an accepted file, with its outcome and its triples.
 
     ``reason`` is NULL for a line whose readings are kept; otherwise the first rule that
     drops the whole line, in the order of :data:`REJECT_REASONS`. Triples come out as

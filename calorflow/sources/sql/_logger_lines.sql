@@ -50,7 +50,7 @@ tripled AS (
            regexp_extract_all(rest, '([^;]*);([^;]*);([^;]*)(?:;|$)', 3) AS sts
     FROM parsed
 ),
-judged AS (
+checked_lines AS (
     SELECT *,
            CASE WHEN n_fields <= 0 THEN 'no_triples'
                 WHEN n_fields % 3 <> 0 THEN 'incomplete_triple'
@@ -64,7 +64,7 @@ judged AS (
 kept_triples AS (
     SELECT site, file_name, received_at, log_date, line_no, ts_utc, hdr_no, hdr_name, hdr_unit, hdr_tag, nos,
            unnest(nos) AS no, unnest(vals) AS val, unnest(sts) AS st, generate_subscripts(nos, 1) AS tpos
-    FROM judged WHERE reason IS NULL
+    FROM checked_lines WHERE reason IS NULL
 ),
 readings AS (
     SELECT site, file_name, received_at, line_no, log_date, ts_utc,
