@@ -141,8 +141,9 @@ def weekly_energy_report(spark: SparkSession, folder: str) -> DataFrame:
 def whole_weeks(start: Column, end: Column) -> Column:
     """Monday dates of the whole Monday–Sunday weeks inside [start, end]."""
     first_monday = F.next_day(F.date_sub(start, 1), "Mon")
-    last_monday = F.date_sub(F.next_day(end, "Sun"), 6)
-    last_full = F.when(F.next_day(F.date_sub(end, 1), "Sun") == end, last_monday).otherwise(F.date_sub(last_monday, 7))
+    # next_day is strictly after its argument, so this is the last Sunday on or before end.
+    last_sunday = F.date_sub(F.next_day(end, "Sun"), 7)
+    last_full = F.date_sub(last_sunday, 6)
     return F.when(first_monday <= last_full, F.sequence(first_monday, last_full, F.expr("INTERVAL 7 DAYS"))).otherwise(
         F.array().cast("array<date>")
     )
