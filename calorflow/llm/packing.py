@@ -8,7 +8,6 @@ the document is cut.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 #: Cost of attention between two tokens, where the linear cost of one token is 1.
 ATTENTION_COST = 1 / 2048
 
-PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def capacities(n_tokens: int, size: int = SEQUENCE_TOKENS) -> np.ndarray:
@@ -69,7 +68,8 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[tuple[int, in
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of every document of ``docs`` (doc_id, text), as in ``PIECE_SCHEMA``.
+    """One row per piece of every document of ``docs`` (doc_id, text), as in ``PIECE_SCHEMA``, with its
+    ids as little-endian unsigned 32-bit integers.
 
     ``size`` is a power of two. Groups of some millions of tokens are packed where they are read,
     so nothing is shuffled. Every sequence is full, or as long as a power of two. A null or empty
@@ -85,13 +85,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, size:
             lengths = np.diff(bounds)
             doc, start, length, at, offset = np.array(pack(lengths, size), np.int64).T
             begin = bounds[doc] + start
-            crcs = [zlib.crc32(ids[a:b]) for a, b in zip(begin, begin + length, strict=True)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(doc)), "start": start, "length": length, "ids_crc32": crcs, "doc_tokens": lengths[doc], "sequence_id": sequence + at, "offset": offset})
+            own = [ids[a:b].tobytes() for a, b in zip(begin, begin + length, strict=True)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(doc)), "start": start, "length": length, "ids": own, "doc_tokens": lengths[doc], "sequence_id": sequence + at, "offset": offset})
             sequence += int(at.max()) + 1
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(packed, PIECE_SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all ``documents`` into sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), default_tokenizer("word_bpe_49k.json"))
+    """Pack all ``documents`` into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), default_tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

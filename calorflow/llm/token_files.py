@@ -12,7 +12,6 @@ only, so a lost executor leaves no half-written shard.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -158,30 +157,31 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
-def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document in the files at ``path``: its id, the number of ids of all documents
-    before it, its own number of ids, and their crc32 as little-endian unsigned 32-bit integers."""
+    before it, and its own ids as little-endian unsigned 32-bit integers."""
     files = spark.read.schema(SHARD_SCHEMA).parquet(path)
     order = Window.orderBy("first_doc", "part").rowsBetween(Window.unboundedPreceding, -1)
     # One small row for each shard of millions of ids.
     begins = files.select("first_doc", "part", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("begin"))
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids = Shard(row).all_ids()
                 ends = np.cumsum(row["doc_tokens"], dtype=np.int64)
                 starts = ends - row["doc_tokens"]
-                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
-                n = len(crcs)
-                yield pa.RecordBatch.from_pydict({"first_doc": [row["first_doc"]] * n, "part": pa.array([row["part"]] * n, pa.int32()), "doc_id": row["doc_ids"], "offset": starts, "n_tokens": ends - starts, "ids_crc32": crcs})
+                n = len(ends)
+                yield pa.RecordBatch.from_pydict({"first_doc": pa.array([row["first_doc"]] * n, pa.int64()), "part": pa.array([row["part"]] * n, pa.int32()), "doc_id": pa.array(row["doc_ids"], pa.int64()), "offset": starts, "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]})
 
-    docs = files.mapInArrow(digests, "first_doc long, part int, doc_id long, offset long, n_tokens long, ids_crc32 long")
-    return docs.join(begins, ["first_doc", "part"]).select("doc_id", (F.col("begin") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+    docs = files.mapInArrow(documents, "first_doc long, part int, doc_id long, offset long, ids binary")
+    same_shard = docs["first_doc"].eqNullSafe(begins["first_doc"]) & (docs["part"] == begins["part"])
+    return docs.join(begins, same_shard).select("doc_id", (F.col("begin") + F.col("offset")).alias("start"), "ids")
 
 
-def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the token files of ``documents`` to the shared folder and report what they hold."""
+def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token files of ``documents`` to the shared folder, read them back and report for each
+    document where it starts, how many ids it has, and their checksum."""
     path = scratch_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer("word_bpe_49k.json"))
-    return read_token_digests(spark, path)
+    return read_token_files(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,29 @@ KEPT_WORDS = 1_000_000
 _loaded: dict[str, WordTokenizer] = {}
 
 
+class IdTable:
+    """Ids of distinct words, kept between batches until ``KEPT_WORDS`` are known."""
+
+    def __init__(self):
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+
+    def look_up(self, words: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's ids start, how many they are, and the array they are in. ``encode``
+        gives the ids of new words in a row and the number of each word's."""
+        place = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(place < 0)
+        fresh, lengths = encode([words[i] for i in new])
+        place[new] = len(self.starts) - 1 + np.arange(len(new))
+        ids = np.concatenate([self.ids, fresh])
+        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        if len(self.known) + len(new) <= KEPT_WORDS:
+            self.known.update((words[i], int(place[i])) for i in new)
+            self.ids, self.starts = ids, starts
+        return starts[place], starts[place + 1] - starts[place], ids
+
+
 def default_tokenizer(name: str) -> str:
     """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -43,9 +67,7 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.mark_id, mark = min((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
         self.mark = mark
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.table = IdTable()
 
     def _library_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
@@ -67,20 +89,8 @@ class WordTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end_id``, and where each text begins."""
         words = split_words(texts)
-        vocab = words.vocab.to_pylist()
-        place = np.fromiter((self.known.get(w, -1) for w in vocab), np.int64, len(vocab))
-        new = np.flatnonzero(place < 0)
-        fresh, lengths = self._library_ids([vocab[i] for i in new])
-        place[new] = len(self.starts) - 1 + np.arange(len(new))
-        ids = np.concatenate([self.ids, fresh, np.array([end_id], np.uint32)])
-        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
-        if len(self.known) + len(new) <= KEPT_WORDS:
-            self.known.update((vocab[i], int(place[i])) for i in new)
-            self.ids, self.starts = ids[:-1], starts
-        place = np.append(place, len(starts) - 1)
-        starts = np.append(starts, starts[-1] + 1)
-        codes = place[np.insert(words.codes, words.bounds[1:], len(vocab))]
-        sizes = starts[codes + 1] - starts[codes]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        bounds = ends[words.bounds + np.arange(len(words.bounds))]
-        return ids[spread(starts[codes], sizes)], bounds
+        starts, sizes, ids = self.table.look_up(words.vocab.to_pylist(), self._library_ids)
+        starts, sizes, ids = np.append(starts, len(ids)), np.append(sizes, 1), np.append(ids, np.uint32(end_id))
+        codes = np.insert(words.codes, words.bounds[1:], len(words.vocab))
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        return ids[spread(starts[codes], sizes[codes])], ends[words.bounds + np.arange(len(words.bounds))]

@@ -1,5 +1,4 @@
 import os
-import zlib
 
 import numpy as np
 import pytest
@@ -21,23 +20,23 @@ def library_ids(path, text):
 def test_token_files_hold_the_library_ids_in_document_order(spark, word_file, tmp_path):
     docs = documents(spark, first_doc=7, part="x", begin=1).repartition(5)
     token_files.write_token_files(docs, str(tmp_path / "files"), word_file)
-    got = {r.doc_id: r for r in token_files.read_token_digests(spark, str(tmp_path / "files")).collect()}
+    got = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "files")).collect()}
     start = 0
     rows = sorted(docs.collect(), key=lambda r: r.doc_id)
     assert len(got) == len(rows)
     for r in rows:
         ids = library_ids(word_file, r.text)
-        assert got[r.doc_id][1:4] == (start, len(ids), zlib.crc32(ids)), repr(r.text)[:80]
+        assert (got[r.doc_id].start, bytes(got[r.doc_id].ids)) == (start, ids.tobytes()), repr(r.text)[:80]
         start += len(ids)
 
 
 def test_token_files_of_no_documents_and_repeated_rows(spark, word_file, tmp_path):
     empty = documents(spark).limit(0)
     token_files.write_token_files(empty, str(tmp_path / "none"), word_file)
-    assert token_files.read_token_digests(spark, str(tmp_path / "none")).collect() == []
-    two = spark.createDataFrame([(5, "pump"), (5, "pump"), (1, None)], "doc_id long, text string")
+    assert token_files.read_token_files(spark, str(tmp_path / "none")).collect() == []
+    two = spark.createDataFrame([(5, "pump"), (5, "pump"), (None, None)], "doc_id long, text string")
     token_files.write_token_files(two, str(tmp_path / "two"), word_file)
-    assert sorted((r.doc_id, r.start) for r in token_files.read_token_digests(spark, str(tmp_path / "two")).collect()) == [(1, 0), (5, 1), (5, 3)]
+    assert sorted((r.doc_id or 1, r.start) for r in token_files.read_token_files(spark, str(tmp_path / "two")).collect()) == [(1, 0), (5, 1), (5, 3)]
 
 
 def test_grammar_round_trip_and_ranges():
@@ -66,7 +65,7 @@ def test_packing_places_every_id_once_without_padding(spark, word_file):
     for doc, pieces in by_doc.items():
         ids, at = library_ids(word_file, texts[doc]), 0
         for p in sorted(pieces, key=lambda p: p.start):
-            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + p.length]))
+            assert (p.start, p.doc_tokens, bytes(p.ids)) == (at, len(ids), ids[at : at + p.length].tobytes())
             at += p.length
         assert at == len(ids)
     for pieces in by_sequence.values():
