@@ -26,7 +26,7 @@ from calorflow.tables import read_table
 
 END_ID = 1
 #: Passes over a shard, most new symbols of a pass, and how often a pair must occur to get one.
-PASSES, RULES_A_PASS, LEAST_COUNT = 8, 8192, 12
+PASSES, RULES_A_PASS, LEAST_COUNT = 5, 8192, 12
 
 SHARD_SCHEMA = "first_doc long, part int, n_ids long, first_rule int, doc_ids array<long>, doc_symbols array<int>, doc_tokens array<int>, rules binary, rule_lengths binary, symbols binary"
 _SHARD_ARROW = pa.schema(
