@@ -62,7 +62,8 @@ def finite(x: Column) -> Column:
 
 
 def exact_mean(x: Column) -> Column:
-    """Mean of the non-null values from an exact decimal sum, so the result does not depend
-    on the order in which partial sums are combined (and ties round the same every run)."""
-    total = F.sum(x.cast("decimal(38,10)")).cast("double")
-    return F.try_divide(total, F.count(x).cast("double"))
+    """Mean of the non-null values. Within the range of ordinary readings it comes from an exact
+    decimal sum, so it does not depend on the order in which partial sums are combined (and ties
+    round the same every run); very large or very small values are averaged as doubles."""
+    exact = F.try_divide(F.try_sum(x.try_cast("decimal(38,15)")).cast("double"), F.count(x).cast("double"))
+    return F.when(F.max(F.abs(x)).between(0.01, 1e18), exact).otherwise(F.avg(x))

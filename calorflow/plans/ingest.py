@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calorflow.sources import logger
+from calorflow.tables import read_store
 
 MANIFEST = "_manifest"
 
@@ -108,7 +109,7 @@ def date_range_scan(spark: SparkSession, store: str, start_date=None, end_date=N
 
     The predicate is on the partition column, so only the matching day folders are read.
     """
-    df = spark.read.parquet(store)
+    df = read_store(spark, store)
     if start_date is not None:
         df = df.where(F.col("log_date") >= F.to_date(F.lit(str(start_date))))
     if end_date is not None:

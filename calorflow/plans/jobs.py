@@ -22,7 +22,7 @@ from calorflow.plans import ingest, telemetry
 from calorflow.plans.telemetry import Weather
 from calorflow.session import ensure_utc, scratch_dir
 from calorflow.sources import logger, weather
-from calorflow.tables import read_table
+from calorflow.tables import read_store, read_table
 
 READING_OUT = ["site", "file_name", "line_no", "log_date", "ts_utc", "signal_no", "signal", "unit", "tag", "value", "status"]
 
@@ -58,7 +58,7 @@ def _ingested_store(spark: SparkSession, folder: str) -> str:
 def logger_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every logger file into a fresh store, then return the stored readings."""
     store = _ingested_store(spark, folder)
-    return spark.read.parquet(store).select(*READING_OUT)
+    return read_store(spark, store).select(*READING_OUT)
 
 
 def daily_store_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def daily_store_write(spark: SparkSession, folder: str) -> DataFrame:
     readings = logger.logger_readings(telemetry.logger_files(spark, folder))
     ingest.daily_store_write(readings, store)
     ingest.daily_store_write(readings, store)
-    stored = spark.read.parquet(store)
+    stored = read_store(spark, store)
     return stored.groupBy("site", "log_date").agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("file_name", "line_no").alias("lines")
     )
@@ -555,7 +555,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     files = logger_stream.logger_file_stream(spark, folder, LANDED_FILES)
     store = os.path.join(root, "readings")
     logger_stream.stream_ingest(files, store, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"))
-    return spark.read.parquet(store).select(*READING_OUT)
+    return read_store(spark, store).select(*READING_OUT)
 
 
 def stream_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ The chain, in the order that defines the numbers:
 1. snap readings to the 15 s grid, apply calibration rules, densify per site;
 2. fill short gauge gaps and the series head, mask implausible inlet gas values,
    substitute soil temperature for inlet gas temperature where a site uses it, make
-   counters non-decreasing and extend them to the edges, drop slots with nothing logged;
+   counters non-decreasing and extend them to the edges, blank slots with nothing logged;
 3. roll up to minutes, despike and gap-fill air temperature, repair outlier runs;
 4. pivot to one wide row per (site, minute) with water meters named by role, repair the
    weather from the site's station, derive absolute pressure, heat flows, rated COP,
@@ -43,12 +43,12 @@ BALANCE_METRICS = ["ov_kw", "hp_kw", "power_w", "gas_heat_kjs", "burner_kw", "bo
 
 
 def repaired_dense(spark: SparkSession, folder: str) -> DataFrame:
-    """Calibrated, densified and repaired 15 s series (long), empty slots dropped."""
+    """Calibrated, densified and repaired 15 s series (long), NULL in slots with nothing logged."""
     ensure_utc(spark)
     w = Weather.read(spark, folder)
     snapped = enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
     dense = stage(series.densify_grid(snapped, with_presence=True), "dense")
-    kept = series.drop_empty_rows(dense).select("site", "ts_utc")
+    kept = series.drop_empty_rows(dense).select("site", "ts_utc", F.lit(True).alias("_kept"))
 
     gauges = dense.where(is_interpolable_gauge(F.col("signal"))).select("site", "signal", "ts_utc", "value")
     gauges = series.backfill_head(series.interpolate_gaps(gauges, GAP_LIMIT), HEAD_ROWS)
@@ -62,7 +62,14 @@ def repaired_dense(spark: SparkSession, folder: str) -> DataFrame:
     counters = series.counter_combine(series.counter_repair(counters)).withColumn(
         "signal", F.regexp_replace("signal", "_actual$", "")
     )
-    return gauges.unionByName(counters).join(kept, ["site", "ts_utc"], "left_semi")
+    return blank_outages(gauges.unionByName(counters), kept)
+
+
+def blank_outages(dense: DataFrame, kept: DataFrame) -> DataFrame:
+    """NULL in the slots that are not ``kept``. The slots stay, so minutes without logging count as
+    missing in the hourly rollup."""
+    value = F.when(F.col("_kept"), F.col("value")).alias("value")
+    return dense.join(kept, ["site", "ts_utc"], "left").select("site", "signal", "ts_utc", value)
 
 
 def repaired_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +102,8 @@ def minute_balance(spark: SparkSession, folder: str) -> DataFrame:
     w = Weather.read(spark, folder)
     sites = read_table(spark, folder, "sites")
     minutes = stage(repaired_minutes(spark, folder), "minutes")
-    roles = telemetry.roles(spark, folder)
-    wide = telemetry.wide(minutes, roles)
+    roles = enrich.device_roles(minutes.select("site", "signal"))
+    wide = stage(telemetry.wide(minutes, roles), "wide")
 
     local = telemetry.local_weather(wide)
     station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)

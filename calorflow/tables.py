@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 TABLES = (
     "sites",
@@ -24,3 +25,10 @@ TABLES = (
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table partitioned by site. Site codes are text, also those that look like numbers."""
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType() if f.name == "site" else f.dataType) for f in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
