@@ -6,8 +6,8 @@ and keeps them in text order, so that documents agree if they share the runs and
 edits preserve. Documents that agree in both sketch entries of a band meet in a bucket.
 
 A bucket may hold very many copies, so its members are not all paired. They are sorted by their
-further sketch entries, which puts the most alike next to each other, and each is paired with a few
-members before it and the first. Pairs are aligned, the most promising first, as long as they join
+further sketch entries, which puts the most alike next to each other, and each is paired with the
+member before it and the first. Pairs are aligned, the most promising first, as long as they join
 different groups.
 """
 
@@ -30,8 +30,6 @@ from calorflow.tables import read_table
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ENTRIES = 20, 2
-#: Members before it that a bucket's member is paired with, besides the first.
-NEIGHBOURS = 3
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, BANDS * BAND_ENTRIES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -112,15 +110,17 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
     members = members.select("band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"), "doc")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, seen = None, []
+        bucket = first = previous = None
         for batch in batches:
             docs, others = [], []
             for band, value, doc in zip(*(batch.column(c).to_pylist() for c in ("band", "value", "doc")), strict=True):
-                if bucket != (band, value):
-                    bucket, seen = (band, value), []
-                docs += [doc] * len(seen)
-                others += seen
-                seen = [*seen[:1], *seen[1:][-NEIGHBOURS + 1 :], doc] if len(seen) > NEIGHBOURS else [*seen, doc]
+                if bucket == (band, value):
+                    near = {first, previous}
+                    docs += [doc] * len(near)
+                    others += near
+                else:
+                    bucket, first = (band, value), doc
+                previous = doc
             yield pa.RecordBatch.from_pydict({"doc": pa.array(docs, pa.int64()), "other": pa.array(others, pa.int64())})
 
     # Sorting by ranges splits a bucket with very many members between tasks.
