@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from calorflow.llm.words import text_slices
 from calorflow.tables import read_table
 
-#: Cells in each of a table's three parts: of a stored fingerprint, and the factor for each retry.
-CELLS, GROWTH = 4, 4
+#: Cells in each of a table's three parts: of a stored fingerprint; and the factor for further retries.
+CELLS, GROWTH = 4, 2
 #: One word end in so many ends a passage.
 PASSAGE_WORDS = 8
 
@@ -55,11 +55,9 @@ def _mixed(digests: np.ndarray, way: int) -> np.ndarray:
 
 def _add(table: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
     cells = np.uint64(table.shape[1] // 3)
-    values = (signs, digests * signs, _mixed(digests, 3) * signs)
-    for part in range(3):
-        at = (_mixed(digests, part) % cells + np.uint64(part) * cells).astype(np.int64)
-        for row, value in zip(table, values, strict=True):
-            np.add.at(row, at, value)
+    at = np.concatenate([_mixed(digests, part) % cells + np.uint64(part) * cells for part in range(3)]).astype(np.int64)
+    for row, value in zip(table, (signs, digests * signs, _mixed(digests, 3) * signs), strict=True):
+        np.add.at(row, at, np.concatenate([value] * 3))
 
 
 def lookup_table(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
@@ -90,25 +88,42 @@ def peel(table: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     return digests[signs == 1], digests[signs != 1]
 
 
-def difference(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Digests only in ``a`` and only in ``b``, from tables that grow until they can be peeled."""
-    cells = CELLS
-    while (found := peel(lookup_table(a, cells) - lookup_table(b, cells))) is None:
-        cells *= GROWTH
+class Passages:
+    """A text's passage digests and its smallest lookup table."""
+
+    def __init__(self, text: str):
+        self.digests = passage_digests(text)
+        self.table = lookup_table(self.digests)
+
+    def fingerprint(self) -> str:
+        """The smallest table as text: counts, digest sums, and 32 bits of the check sums."""
+        counts, digests, checks = self.table
+        return base64.b64encode(counts.astype("<u4").tobytes() + digests.astype("<u8").tobytes() + checks.astype("<u4").tobytes()).decode()
+
+
+def difference(a: Passages, b: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Digests only in ``a`` and only in ``b``, from tables that grow until they can be peeled.
+
+    The counts that are left in the first table tell roughly how many digests differ, and so how
+    large the next one should be.
+    """
+    table, cells = a.table - b.table, CELLS
+    while (found := peel(table)) is None:
+        if cells > CELLS:
+            cells = cells * GROWTH
+        else:
+            counts = table[0].view(np.int64)
+            cells = int(min((counts * counts).sum() / 3, len(a.digests) + len(b.digests)) / 2)
+        cells = max(2 * CELLS, cells)
+        table = lookup_table(a.digests, cells) - lookup_table(b.digests, cells)
     return found
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: Passages, b: Passages) -> float:
     """Shared passages of all distinct passages of two texts; 1 for two empty texts."""
     only_a, only_b = difference(a, b)
-    union = len(a) + len(only_b)
-    return (len(a) - len(only_a)) / union if union else 1.0
-
-
-def fingerprint(digests: np.ndarray) -> str:
-    """The smallest lookup table as text: counts, digest sums, and 32 bits of the check sums."""
-    table = lookup_table(digests)
-    return base64.b64encode(table[0].astype("<u4").tobytes() + table[1].astype("<u8").tobytes() + table[2].astype("<u4").tobytes()).decode()
+    union = len(a.digests) + len(only_b)
+    return (len(a.digests) - len(only_a)) / union if union else 1.0
 
 
 def with_successors(docs: DataFrame) -> DataFrame:
@@ -149,19 +164,19 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot = guest = doc_id = text = digests = None
+        slot = guest = doc_id = text = passages = None
         for batch in text_slices(batches):
             out = []
             for new_slot, new_guest, new_id, new_text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if guest and new_guest and slot == new_slot:
                     continue
-                new_digests = passage_digests(new_text)
+                new_passages = Passages(new_text)
                 if slot == new_slot and not guest:
                     n = len(text)
                     edited = text[: n - n // 2] + new_text[: n // 2]
-                    edited_digests = passage_digests(edited)
-                    out.append((doc_id, n, hashlib.sha256(edited.encode()).hexdigest(), fingerprint(digests), fingerprint(edited_digests), likeness(digests, edited_digests), likeness(digests, new_digests)))
-                slot, guest, doc_id, text, digests = new_slot, new_guest, new_id, new_text, new_digests
+                    edited_passages = Passages(edited)
+                    out.append((doc_id, n, hashlib.sha256(edited.encode()).hexdigest(), passages.fingerprint(), edited_passages.fingerprint(), likeness(passages, edited_passages), likeness(passages, new_passages)))
+                slot, guest, doc_id, text, passages = new_slot, new_guest, new_id, new_text, new_passages
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 

@@ -6,12 +6,18 @@ from texts import documents, prose
 from calorflow.llm import fingerprints as fp
 
 
+def given(digests):
+    passages = fp.Passages("")
+    passages.digests, passages.table = digests, fp.lookup_table(digests)
+    return passages
+
+
 def test_peeling_recovers_every_differing_passage():
     rng = np.random.default_rng(1)
     pool = np.unique(rng.integers(0, 2**64, 4100, np.uint64))
-    for only_a, only_b in ((0, 0), (1, 0), (3, 2), (900, 40), (1500, 1500)):
+    for only_a, only_b in ((0, 0), (1, 0), (3, 2), (30, 25), (900, 40), (1500, 0), (1500, 1500)):
         a, b = pool[: only_a + 500], np.concatenate([pool[only_a : only_a + 500], pool[4000 - only_b : 4000]])
-        got = fp.difference(a, b)
+        got = fp.difference(given(a), given(b))
         assert np.array_equal(np.sort(got[0]), np.setdiff1d(a, b)) and np.array_equal(np.sort(got[1]), np.setdiff1d(b, a))
 
 
