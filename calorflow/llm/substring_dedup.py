@@ -6,7 +6,7 @@ sequence of 20 words in it with the smallest hash: equal windows have equal anch
 neighbouring windows mostly share one, which keeps the sketch small. Every partition counts its
 anchors in the cells of a count-min sketch and the partial counts are added. An anchor's smallest
 cell can only overestimate it, so no repeated window is lost; the windows that pass are grouped by
-a 96-bit hash, which drops the ones that the sketch let through by mistake.
+an 80-bit hash, which drops the ones that the sketch let through by mistake.
 """
 
 from __future__ import annotations
@@ -129,10 +129,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
             at = found.at[keep]
             first, second = (sequence_hashes(w, window, way)[at] if len(at) else at.astype(np.uint64) for way, w in enumerate(found.words))
             ids = batch.column("doc_id").to_numpy()[found.text[keep]]
-            yield pa.RecordBatch.from_pydict({"a": first.view(np.int64), "b": (second >> np.uint64(32)).astype(np.uint32).view(np.int32), "doc_id": ids, "word": found.position[keep].astype(np.int32)})
+            yield pa.RecordBatch.from_pydict({"a": first.view(np.int64), "b": (second >> np.uint64(48)).astype(np.uint16).view(np.int16), "doc_id": ids, "word": found.position[keep].astype(np.int32)})
 
-    windows = texts.mapInArrow(suspects, "a long, b int, doc_id long, word int")
-    first = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc").drop("last_doc")
+    windows = texts.mapInArrow(suspects, "a long, b short, doc_id long, word int")
+    first = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"))
     return windows.join(first, ["a", "b"]).where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_list("word").alias("starts"))
 
 
