@@ -71,15 +71,23 @@ class TrieEncoder:
         """Whether BPE, given the bytes of two tokens, ends with just these two (with one, if left is -1)."""
         known = self.separate.get((left, right))
         if known is None:
-            symbols = [self.vocab[bytes([b])] for b in self.token.get(left, b"") + self.token[right]]
-            while len(symbols) > 1:
-                (_, merged), at = min((self.merges.get((a, b), (len(self.merges), -1)), i) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)))
-                if merged < 0:
-                    break
-                symbols[at : at + 2] = [merged]
-            known = self.separate[left, right] = symbols == ([right] if left < 0 else [left, right])
+            # Tokens that merge never end up side by side.
+            known = self.separate[left, right] = (left, right) not in self.merges and self._merged(self.token.get(left, b"") + self.token[right]) == ([right] if left < 0 else [left, right])
         return known
 
+    def _merged(self, data: bytes) -> list[int]:
+        """Plain BPE: the first merge in rank is applied until none is left."""
+        symbols, merges = [self.vocab[bytes([b])] for b in data], self.merges
+        while True:
+            best, at = None, 0
+            for i in range(len(symbols) - 1):
+                merge = merges.get((symbols[i], symbols[i + 1]))
+                if merge is not None and (best is None or merge < best):
+                    best, at = merge, i
+            if best is None:
+                return symbols
+            symbols[at : at + 2] = [best[1]]
+
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Ids of distinct non-empty words, in the order given."""
         out: list[list[int]] = [[]] * len(words)
