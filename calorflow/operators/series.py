@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from calorflow.functions.dims import small
 from calorflow.functions.signals import GAS_IN_PRESSURE, GAS_IN_TEMP, is_counter
 from calorflow.functions.timecols import (
     SLOT_SECONDS,
@@ -107,15 +108,22 @@ def signal_grid(spans: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
     )
 
 
-def densify_grid(snapped: DataFrame, step: int = SLOT_SECONDS, with_presence: bool = False) -> DataFrame:
+def densify_grid(snapped: DataFrame, step: int = SLOT_SECONDS, with_presence: bool = False, reach: DataFrame | None = None) -> DataFrame:
     """Dense series: for every signal of a site, one row per slot from the site's first to
     last slot; NULL where nothing was snapped. ``present`` (optional) marks snapped rows.
+    ``reach`` (site, from_ts, to_ts) extends the grid of sites that log before or after the
+    part given.
 
     The empty cells are generated per (site, day) and merged with the snapped values by a
     union and one aggregation on the full (site, signal, slot) key: a single hash shuffle
     on a high-cardinality key, with map-side combining, instead of a two-sided join.
     """
-    cells = signal_grid(site_spans(snapped), step).select(
+    spans = site_spans(snapped)
+    if reach is not None:
+        spans = spans.join(reach, "site", "left").select(
+            "site", F.least("first_ts", "from_ts").alias("first_ts"), F.greatest("last_ts", "to_ts").alias("last_ts"), "signals"
+        )
+    cells = signal_grid(spans, step).select(
         "site", "signal", "ts_utc", F.lit(None).cast("double").alias("value"), F.lit(False).alias("present")
     )
     values = snapped.select("site", "signal", "ts_utc", "value", F.lit(True).alias("present"))
@@ -420,34 +428,40 @@ def pivot_signals(snapped: DataFrame, signals: Sequence[str] | None = None) -> D
 # ---------------------------------------------------------------- unit repair of hand-corrected periods
 
 GAS_COUNTER_SIGNAL = "Itron Gas volume 1"
+FLOW_RATE_01, FLOW_RATE_01_THOUSANDS = "Belimo01 FlowRate", "Belimo01 FlowRate 1000L"
 
 
-def rescale_by_magnitude(dense: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
-    """Repair mixed units by value bands.
+def rescale_by_magnitude(dense: DataFrame, site: str | None = None, start=None, end=None) -> DataFrame:
+    """Repair mixed units by value bands at one site and from one local date to another, both
+    included; what is not given is not limited. Rows outside stay as they are.
 
     Gas counter: above 1e6 becomes 0, above 100 is divided by 10, and rows before the first
     value above 0.1 take that value. Water-meter totals between 1 and 1e5 are multiplied by
-    10 (larger totals are kept, as meter 01 logs them in litres already). A positive flow
-    rate of meter 01 is divided by 1000. Other signals pass unchanged. The head fill uses a
-    per-series aggregate joined back, not a window.
+    10 (larger totals are kept, as meter 01 logs them in litres already). The flow rate that
+    meter 01 logs in a channel of its own, a thousand times too high, replaces its ordinary
+    rate where it is positive.
     """
-    sig, v = F.col("signal"), F.col("value")
-    gas = sig == F.lit(GAS_COUNTER_SIGNAL)
+    sig, v, day = F.col("signal"), F.col("value"), local_date(F.col("ts_utc"))
+    within = F.lit(True)
+    if site is not None:
+        within = within & F.col("site").eqNullSafe(F.lit(site))
+    if start is not None:
+        within = within & (day >= F.to_date(F.lit(str(start))))
+    if end is not None:
+        within = within & (day <= F.to_date(F.lit(str(end))))
+    gas = within & (sig == F.lit(GAS_COUNTER_SIGNAL))
     gas_v = F.when(v > 1e6, F.lit(0.0)).when(v > 100, v / 10).otherwise(v)
-    total = sig.rlike(r"^Belimo[0-9]+ FlowTotal$")
-    rate01 = sig == F.lit("Belimo01 FlowRate")
-    value = (
-        F.when(gas, gas_v)
-        .when(total & v.between(1, 1e5), v * 10)
-        .when(rate01 & (v > 0), v / 1000)
-        .otherwise(v)
-    )
-    out = dense.withColumn("value", value)
-    first = (
-        out.where(gas & (F.col("value") > 0.1))
-        .groupBy(*keys)
-        .agg(F.min(ts).alias("_first_ts"), F.min_by("value", F.col(ts)).alias("_first_v"))
+    total = within & sig.rlike(r"^Belimo[0-9]+ FlowTotal$")
+    out = dense.withColumn("value", F.when(gas, gas_v).when(total & v.between(1, 1e5), v * 10).otherwise(v))
+
+    rate = F.coalesce(within & sig.isin(FLOW_RATE_01, FLOW_RATE_01_THOUSANDS), F.lit(False))
+    thousands = F.when((sig == F.lit(FLOW_RATE_01_THOUSANDS)) & (v > 0), v / 1000)
+    rates = out.where(rate).groupBy("site", "ts_utc").agg(
+        F.coalesce(F.max(thousands), F.max(F.when(sig == F.lit(FLOW_RATE_01), v))).alias("value")
     )
-    j = out.join(first, list(keys), "left")
-    head = F.col("_first_ts").isNotNull() & (F.col(ts) < F.col("_first_ts"))
-    return j.withColumn("value", F.when(head, F.col("_first_v")).otherwise(F.col("value"))).drop("_first_ts", "_first_v")
+    out = out.where(~rate).unionByName(rates.select("site", F.lit(FLOW_RATE_01).alias("signal"), "ts_utc", "value"))
+
+    # One row per site, joined back, instead of a window over the series.
+    first = out.where(gas & (v > 0.1)).groupBy("site").agg(F.min("ts_utc").alias("_first_ts"), F.min_by("value", "ts_utc").alias("_first_v"))
+    head = gas & (F.col("ts_utc") < F.col("_first_ts"))
+    return out.join(small(first), "site", "left").select("site", "signal", "ts_utc", F.when(head, F.col("_first_v")).otherwise(v).alias("value"))

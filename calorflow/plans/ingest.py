@@ -89,7 +89,7 @@ def logger_ingest(spark: SparkSession, files: DataFrame, root: str) -> dict[str,
     todo_files = accepted.join(todo.select("site", "file_name", "received_at"), ["site", "file_name", "received_at"], "left_semi")
     # Parsed once, written twice (readings and quarantine).
     lines = logger.parsed_lines(todo_files).persist(StorageLevel.MEMORY_AND_DISK)
-    readings = logger.explode_readings(lines.where(F.col("reason").isNull())).select(*logger.READING_COLUMNS)
+    readings = logger.explode_readings(lines.where(F.col("reason").isNull())).select(*logger.READING_COLUMNS, "received_at")
     rejects = lines.where(F.col("reason").isNotNull()).select("site", "file_name", "line_no", "reason", "line", "log_date")
     _write_days(readings, readings_path)
     _write_days(rejects, rejects_path)

@@ -132,8 +132,9 @@ def dst_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return series.dst_dedup(local_time_window(spark, folder)).select("site", "signal", "ts_local", "ts_utc", "value")
 
 
-def densify_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.dense(spark, folder)
+def densify_grid(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
+    """The dense series as kept for audits in the folder ``snapshot`` (a new one if not given)."""
+    return telemetry.audit_snapshot(telemetry.dense(spark, folder), snapshot)
 
 
 def missing_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +198,8 @@ def drop_implausible_rows(spark: SparkSession, folder: str) -> DataFrame:
     return series.drop_implausible_rows(telemetry.dense(spark, folder))
 
 
-def rescale_by_magnitude(spark: SparkSession, folder: str) -> DataFrame:
-    return series.rescale_by_magnitude(telemetry.dense(spark, folder))
+def rescale_by_magnitude(spark: SparkSession, folder: str, site: str | None = None, start=None, end=None) -> DataFrame:
+    return series.rescale_by_magnitude(telemetry.stage(telemetry.dense(spark, folder), "dense"), site, start, end)
 
 
 # ---------------------------------------------------------------- rollups
@@ -517,16 +518,16 @@ def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scheduled jobs
 
 
-def daily_quality_alerts(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def daily_quality_alerts(spark: SparkSession, folder: str, day=None, store: str | None = None) -> DataFrame:
     from calorflow.plans import daily
 
-    return daily.daily_quality_alerts(spark, folder, day)
+    return daily.daily_quality_alerts(spark, folder, day, store=store)
 
 
-def weekly_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None) -> DataFrame:
     from calorflow.plans import weekly
 
-    return weekly.weekly_energy_report(spark, folder)
+    return weekly.weekly_energy_report(spark, folder, start_date, end_date, store)
 
 
 def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
@@ -575,5 +576,5 @@ def stream_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     root = scratch_dir(spark, "stream-alerts")
     files = logger_stream.logger_file_stream(spark, folder, LANDED_FILES)
-    logger_stream.stream_daily_alerts(files, root, os.path.join(root, "checkpoint"), _bounds(spark, folder))
+    logger_stream.stream_daily_alerts(files, root, os.path.join(root, "checkpoint"), _bounds(spark, folder), Weather.read(spark, folder))
     return logger_stream.read_findings(spark, root)

@@ -9,17 +9,20 @@ instead of re-parsing raw text.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorflow.functions.signals import is_counter
-from calorflow.functions.timecols import to_local
+from calorflow.functions.timecols import SLOT_SECONDS, local_date, local_to_utc, to_local
 from calorflow.operators import energy, enrich, rollups, series
+from calorflow.plans import ingest
 from calorflow.session import ensure_utc, scratch_dir
 from calorflow.sources import logger, weather
-from calorflow.tables import read_table
+from calorflow.tables import read_store, read_table
 
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -31,22 +34,87 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Period:
+    """The local dates that a job covers, both included and open where None.
+
+    Readings come from the daily readings store if one is given, whose other days are not even
+    listed, else from the landed files, of which only those of the period are parsed. One day more
+    is read on each side, since repairs look ahead and behind.
+    """
+
+    start: dt.date | str | None = None
+    end: dt.date | str | None = None
+    store: str | None = None
+
+    def _date(self, edge: str, days: int) -> dt.date | None:
+        value = getattr(self, edge)
+        return None if value is None else dt.date.fromisoformat(str(value)) + dt.timedelta(days=days)
+
+    def covers(self, ts_utc: Column, margin: int = 0) -> Column:
+        """Whether an instant lies in the period, or in ``margin`` days around it."""
+        first, last, day = self._date("start", -margin), self._date("end", margin), local_date(ts_utc)
+        return (F.lit(True) if first is None else day >= F.lit(first)) & (F.lit(True) if last is None else day <= F.lit(last))
+
+    def log_dates(self) -> tuple[dt.date | None, dt.date | None]:
+        """UTC log dates of the files that hold the period and its margin; a local day begins on the
+        UTC day before."""
+        return self._date("start", -2), self._date("end", 1)
+
+    def reach(self, log_days: DataFrame) -> DataFrame:
+        """site, from_ts and to_ts: the edges of the period and its margin for sites (site, log_date)
+        that also log beyond them, so that an outage at an edge counts as missing."""
+        first, last = self.log_dates()
+        begin = local_to_utc(F.lit(self._date("start", -1)).cast("timestamp_ntz"))
+        end = local_to_utc(F.lit(self._date("end", 2)).cast("timestamp_ntz")) - F.expr(f"INTERVAL {SLOT_SECONDS} SECONDS")
+        return log_days.groupBy("site").agg(
+            F.when(F.min("log_date") <= F.lit(first), begin).alias("from_ts"), F.when(F.max("log_date") > F.lit(last), end).alias("to_ts")
+        )
+
+
+ALL_TIME = Period()
+
+
 def logger_files(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, folder, "logger_files")
 
 
-def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def arrivals(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Accepted readings with their arrival keys (received_at, file_name, line_no)."""
-    return logger.readings_with_arrival(logger_files(spark, folder))
+    if period.store is None:
+        readings = logger.readings_with_arrival(logger.files_between(logger_files(spark, folder), *period.log_dates()))
+    else:
+        ensure_utc(spark)
+        readings = ingest.date_range_scan(spark, period.store, *period.log_dates())
+    return readings.where(period.covers(F.col("ts_utc"), margin=1))
+
+
+def snapped(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    return series.snap_to_grid(arrivals(spark, folder, period))
+
+
+def densified(spark: SparkSession, folder: str, slots: DataFrame, period: Period = ALL_TIME, with_presence: bool = False) -> DataFrame:
+    """The dense series of ``slots``, which are staged first: the grid needs them twice, and logs
+    should be parsed once."""
+    reach = None
+    if period.start is not None or period.end is not None:
+        stored = logger.logger_scan(logger_files(spark, folder)).where("accepted") if period.store is None else read_store(spark, period.store)
+        reach = period.reach(stored.select("site", "log_date"))
+    return series.densify_grid(stage(slots, "slots"), with_presence=with_presence, reach=reach)
 
 
-def snapped(spark: SparkSession, folder: str) -> DataFrame:
-    return series.snap_to_grid(arrivals(spark, folder))
+def dense(spark: SparkSession, folder: str, with_presence: bool = False, period: Period = ALL_TIME) -> DataFrame:
+    return densified(spark, folder, snapped(spark, folder, period), period, with_presence)
 
 
-def dense(spark: SparkSession, folder: str, with_presence: bool = False) -> DataFrame:
-    return series.densify_grid(snapped(spark, folder), with_presence=with_presence)
+def audit_snapshot(dense: DataFrame, path: str | None = None) -> DataFrame:
+    """Keep the dense series as logged, before anything is filled, by site and UTC day, and continue
+    from what is stored. Days written again are replaced."""
+    path = path or os.path.join(scratch_dir(dense.sparkSession, "audit"), "dense")
+    days = dense.withColumn("day", F.to_date("ts_utc"))
+    days.repartition("site", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("site", "day").parquet(path)
+    return dense.sparkSession.read.schema(days.schema).parquet(path).select(dense.columns)
 
 
 def minutes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,12 @@ The chain, in the order that defines the numbers:
    gas enthalpy and heat demand, burner heat and efficiencies;
 5. roll up to hours with the NULL-run guard and gating, and total days and weeks.
 
-The dense 15 s series and the minute balance are staged (reliable checkpoints in the
-shared checkpoint folder): both feed several branches, and a lost executor then recomputes
-from the staged table rather than from raw text.
+The dense 15 s series is kept as logged, as a snapshot for audits. It and the minute balance are
+written to the shared checkpoint folder: both feed several branches, and a lost executor then
+recomputes from the stored table rather than from raw text.
+
+The jobs take the first and last local date to report, both included, and the daily readings store
+to take them from; without a store they parse the landed files of those days.
 """
 
 from __future__ import annotations
@@ -27,11 +30,11 @@ from pyspark.sql import functions as F
 
 from calorflow.functions import registers
 from calorflow.functions.signals import AIR_TEMP, GAS_IN_TEMP, is_counter, is_interpolable_gauge
-from calorflow.functions.timecols import to_local
+from calorflow.functions.timecols import minute_of, to_local
 from calorflow.operators import despike as despiking
 from calorflow.operators import energy, enrich, outliers, reporting, rollups, series
 from calorflow.plans import telemetry
-from calorflow.plans.telemetry import Weather, stage
+from calorflow.plans.telemetry import ALL_TIME, Period, Weather, stage
 from calorflow.session import ensure_utc, scratch_dir
 from calorflow.tables import read_table
 
@@ -42,12 +45,23 @@ HEAD_ROWS = 20
 BALANCE_METRICS = ["ov_kw", "hp_kw", "power_w", "gas_heat_kjs", "burner_kw", "boiler_eff", "water_eff", "total_eff", "cop_measured"]
 
 
-def repaired_dense(spark: SparkSession, folder: str) -> DataFrame:
-    """Calibrated, densified and repaired 15 s series (long), NULL in slots with nothing logged."""
+def calibrated_dense(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """Calibrated 15 s series of a period with the flag ``present``, kept before anything is filled."""
     ensure_utc(spark)
+    slots = enrich.calibration_rules(telemetry.snapped(spark, folder, period), read_table(spark, folder, "calibration"))
+    return telemetry.audit_snapshot(telemetry.densified(spark, folder, slots, period, with_presence=True))
+
+
+def missing_minutes(dense: DataFrame) -> DataFrame:
+    """Share of each minute's slots with missing signals: all but the second power meter
+    (``missing1``), and also without the water meters (``missing2``)."""
+    flags = series.missing_flags(dense).groupBy("site", minute_of(F.col("ts_utc")).alias("minute"))
+    return flags.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in ("missing1", "missing2")])
+
+
+def repaired_dense(spark: SparkSession, folder: str, dense: DataFrame) -> DataFrame:
+    """Repaired 15 s series (long), NULL in slots with nothing logged."""
     w = Weather.read(spark, folder)
-    snapped = enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
-    dense = stage(series.densify_grid(snapped, with_presence=True), "dense")
     kept = series.drop_empty_rows(dense).select("site", "ts_utc", F.lit(True).alias("_kept"))
 
     gauges = dense.where(is_interpolable_gauge(F.col("signal"))).select("site", "signal", "ts_utc", "value")
@@ -72,10 +86,10 @@ def blank_outages(dense: DataFrame, kept: DataFrame) -> DataFrame:
     return dense.join(kept, ["site", "ts_utc"], "left").select("site", "signal", "ts_utc", value)
 
 
-def repaired_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def repaired_minutes(spark: SparkSession, folder: str, dense: DataFrame) -> DataFrame:
     """Minute rollup of the repaired series with despiked air temperature and outlier
     runs repaired against the signal bounds."""
-    minutes = rollups.minute_rollup(repaired_dense(spark, folder))
+    minutes = stage(rollups.minute_rollup(repaired_dense(spark, folder, dense)), "rollup")
     air = minutes.where(F.col("signal") == AIR_TEMP).select("site", "minute", "value")
     air = series.fill_all_gaps(despiking.despike(air), keys=("site",), ts="minute").select(
         "site", F.lit(AIR_TEMP).alias("signal"), "minute", "value"
@@ -87,21 +101,34 @@ def repaired_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.outlier_repair(gauges, bounds).unionByName(counters)
 
 
-def stream_columns(decoded: DataFrame) -> DataFrame:
-    """Per (site, minute) the mean flow, pressure and temperature of each gas stream."""
-    s = energy.stream_minutes(decoded)
+STREAM_QUANTITIES = ["flow", "pressure", "temperature", "mass_kg_h", "h_out", "rise", "heat_kjs"]
+
+
+def stream_columns(streams: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per (site, minute) what is measured and calculated of each gas stream, NULL for a stream that
+    the site does not have, and the mass flow of the first two together."""
+    s = streams.join(demand.drop("h_in"), ["site", "stream", "minute"], "left")
     cols = []
     for n in (1, 2, 3):
-        for q in ("flow", "pressure", "temperature"):
+        for q in STREAM_QUANTITIES:
             cols.append(F.first(F.when(F.col("stream") == n, F.col(q)), ignorenulls=True).alias(f"stream{n}_{q}"))
-    return s.groupBy("site", "minute").agg(*cols)
+    return s.groupBy("site", "minute").agg(*cols).withColumn("gas_mass_kg_h", F.col("stream1_mass_kg_h") + F.col("stream2_mass_kg_h"))
+
+
+def water_rises(balance: DataFrame, sites: DataFrame) -> DataFrame:
+    """``balance`` plus the temperature rise over the boiler's circuit and over the heat pump, whose
+    sensors are swapped at some sites."""
+    pump = F.col("hp_temp_out") - F.col("hp_temp_in")
+    out = energy.with_site_flags(balance, sites).withColumn("ov_rise", F.col("ov_temp_out") - F.col("ov_temp_in"))
+    return out.withColumn("hp_rise", F.when(F.col("_swapped"), -pump).otherwise(pump)).drop("_swapped")
 
 
-def minute_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide minute table with measured, auxiliary and calculated report columns."""
+def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """Wide minute table of a period with measured, auxiliary and calculated report columns."""
     w = Weather.read(spark, folder)
     sites = read_table(spark, folder, "sites")
-    minutes = stage(repaired_minutes(spark, folder), "minutes")
+    dense = calibrated_dense(spark, folder, period)
+    minutes = stage(repaired_minutes(spark, folder, dense), "minutes")
     roles = enrich.device_roles(minutes.select("site", "signal"))
     wide = stage(telemetry.wide(minutes, roles), "wide")
 
@@ -115,13 +142,15 @@ def minute_balance(spark: SparkSession, folder: str) -> DataFrame:
     pabs = enrich.absolute_pressure(wide.select("site", "minute", "gas_in_pressure", "air_pressure"), station)
     wide = wide.join(pabs, ["site", "minute"], "left")
     grid = energy.EnthalpyGrid(read_table(spark, folder, "enthalpy_grid"))
-    h_in = energy.bilinear_lookup(wide.select("site", "minute", "gas_in_temp", "pgas_abs"), grid)
-    decoded = registers.decode_by_firmware(read_table(spark, folder, "register_frames"))
-    demand = energy.gas_heat_demand(energy.stream_minutes(decoded), h_in, grid)
+    h_in = stage(energy.bilinear_lookup(wide.select("site", "minute", "gas_in_temp", "pgas_abs"), grid), "enthalpy")
+    frames = read_table(spark, folder, "register_frames").where(period.covers(F.col("ts_utc")))
+    streams = stage(energy.stream_minutes(registers.decode_by_firmware(frames)), "streams")
+    demand = energy.gas_heat_demand(streams, h_in, grid)
     balance = energy.minute_balance(wide, sites, energy.gas_heat_per_minute(demand))
-    balance = balance.join(stream_columns(decoded), ["site", "minute"], "left")
+    for more in (stream_columns(streams, demand), h_in.withColumnRenamed("enthalpy", "h_in"), missing_minutes(dense)):
+        balance = balance.join(more, ["site", "minute"], "left")
 
-    out = energy.with_weighted_cop(balance, sites)
+    out = water_rises(energy.with_weighted_cop(balance, sites), sites).where(period.covers(F.col("minute")))
     gas_l_h = (F.col("gas_delta") * F.lit(60000.0)).alias("gas_l_h")
     return stage(out.select("*", gas_l_h), "minute-balance")
 
@@ -137,9 +166,9 @@ def metric_hours(hourly: DataFrame, metrics: list[str] = BALANCE_METRICS) -> Dat
     )
 
 
-def weekly_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None) -> DataFrame:
     """Day and week totals of the hourly energy balance for every complete ISO week."""
-    hourly = hourly_balance(minute_balance(spark, folder))
+    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store)))
     weeks = reporting.complete_weeks(hourly.select("site", "hour"))
     totals = reporting.period_totals(metric_hours(hourly), weeks)
     return totals.withColumnRenamed("signal", "metric").drop("kind")
@@ -156,11 +185,11 @@ def whole_weeks(start: Column, end: Column) -> Column:
     )
 
 
-def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None) -> DataFrame:
     """Weekly totals of the hourly balance for every whole Monday–Sunday (local) week in
     [start_date, end_date] (default: each site's whole span), computed as one job with the
     week as a grouping key."""
-    hourly = hourly_balance(minute_balance(spark, folder))
+    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store)))
     local = hourly.withColumn("_day", F.to_date(to_local(F.col("hour"))))
     span = local.groupBy("site").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
     lo = F.to_date(F.lit(str(start_date))) if start_date is not None else F.col("_first")
@@ -193,8 +222,9 @@ def weekly_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or scratch_dir(spark, "export")
     minutes = minute_balance(spark, folder)
     hourly = hourly_balance(minutes)
-    measured = [c for c in reporting.REPORT_CODES if c in minutes.columns and c not in hourly.columns]
-    hourly_wide = hourly.join(energy.hourly(minutes, means=measured), ["site", "hour"], "left")
+    reported = [name for name, *_ in [*reporting.MEASURED_COLUMNS, *reporting.CALCULATED_COLUMNS]]
+    others = sorted(set(reported) - set(hourly.columns))
+    hourly_wide = hourly.join(energy.hourly(minutes, means=others), ["site", "hour"], "left")
     weeks = reporting.complete_weeks(hourly.select("site", "hour"))
     labels = weeks.select(
         "site",

@@ -79,6 +79,16 @@ def logger_scan(files: DataFrame) -> DataFrame:
     )
 
 
+def files_between(files: DataFrame, first=None, last=None) -> DataFrame:
+    """Files whose log date is from ``first`` to ``last``, both included; only these are parsed."""
+    day = F.to_date(_first_time(raw_lines(F.col("body"))))
+    if first is not None:
+        files = files.where(day >= F.lit(first))
+    if last is not None:
+        files = files.where(day <= F.lit(last))
+    return files
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Give every core some files when the landed table arrives as very few splits.
 
