@@ -84,5 +84,6 @@ def test_missing_weather_comes_from_the_station(spark):
     observed = spark.createDataFrame(
         [(275, T0 + dt.timedelta(hours=1), 4.5, 1013.0, 70.0)], "stn long, hour_end_utc timestamp, temp_c double, pressure_hpa double, humidity double"
     )
-    filled = daily.fill_from_station(hours, telemetry.Weather(sites, observed, observed))
+    filled = daily.fill_from_station(hours, telemetry.Weather(sites, observed.union(observed), observed))
+    assert filled.count() == 3
     assert {r.signal: r.value for r in filled.collect()} == {"Weather Temp Air": 4.5, "Weather Rel Humidity": 80.0, "PgasIn": None}
