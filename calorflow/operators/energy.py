@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from calorflow.functions.dims import small
 from calorflow.functions.signals import belimo_number
-from calorflow.functions.timecols import exact_mean, hour_of
+from calorflow.functions.timecols import epoch, exact_mean, hour_of, local_date
 from calorflow.operators.enrich import ROLES
 
 # Logged channel names and the wide column each one becomes.
@@ -321,6 +321,66 @@ def gas_heat_demand(streams: DataFrame, inlet_enthalpy: DataFrame, grid: Enthalp
     )
 
 
+STREAM_MEASURES = ("flow", "pressure", "temperature")
+STREAM_GAP = 5
+
+
+def fill_stream_gaps(streams: DataFrame, limit: int = STREAM_GAP) -> DataFrame:
+    """``streams`` (see :func:`stream_minutes`) with each quantity's gaps of at most ``limit``
+    minutes filled on the line between the values around them; longer gaps stay as they are.
+
+    A value needs only the next one within reach, so each day is a window of its own that also
+    holds the first minutes of the next day.
+    """
+    reach = F.expr(f"INTERVAL {limit + 1} MINUTES")
+    day = F.to_date("minute")
+    values = streams.unpivot(["site", "stream", "minute"], list(STREAM_MEASURES), "quantity", "value").where("value IS NOT NULL")
+    near = values.withColumn("day", F.explode(F.array_distinct(F.array(day, F.to_date(F.col("minute") - reach)))))
+    ahead = F.lead(F.struct("minute", "value")).over(Window.partitionBy("site", "stream", "quantity", "day").orderBy("minute"))
+    steps = (epoch(F.col("next.minute")) - epoch(F.col("minute"))) / 60
+    pairs = near.withColumn("next", ahead).where(F.col("day") == day).withColumn("steps", steps)
+    last = F.when(F.col("steps") <= limit + 1, F.col("steps").cast("int") - 1).otherwise(0)
+    filled = pairs.withColumn("step", F.explode(F.sequence(F.lit(0), last)))
+    between = F.col("value") + (F.col("next.value") - F.col("value")) * F.col("step") / F.col("steps")
+    return (
+        filled.select(
+            "site", "stream", "quantity",
+            (F.col("minute") + F.make_dt_interval(mins=F.col("step"))).alias("minute"),
+            F.when(F.col("step") == 0, F.col("value")).otherwise(between).alias("value"),
+        )
+        .groupBy("site", "stream", "minute")
+        .pivot("quantity", list(STREAM_MEASURES))
+        .agg(F.first("value"))
+    )
+
+
+def stream_columns(streams: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per (site, minute) what is measured and calculated of each gas stream, NULL for a stream that
+    the site does not have."""
+    s = streams.join(demand.drop("h_in"), ["site", "stream", "minute"], "left")
+    cols = []
+    for n in (1, 2, 3):
+        for q in (*STREAM_MEASURES, "mass_kg_h", "h_out", "rise", "heat_kjs"):
+            cols.append(F.first(F.when(F.col("stream") == n, F.col(q)), ignorenulls=True).alias(f"stream{n}_{q}"))
+    return s.groupBy("site", "minute").agg(*cols)
+
+
+def with_site_totals(balance: DataFrame, sites: DataFrame) -> DataFrame:
+    """``balance`` plus the mass flow of all gas streams of the site together, NULL if one is, and the
+    temperature rise over the boiler's circuit and over the heat pump, whose sensors are swapped at
+    some sites."""
+    counts = small(sites.select("site", F.col("n_streams").alias("_streams")))
+    out = with_site_flags(balance, sites).join(counts, "site", "left")
+    masses = [F.when(F.col("_streams") >= n, F.col(f"stream{n}_mass_kg_h")).otherwise(F.lit(0.0)) for n in (1, 2, 3)]
+    pump = F.col("hp_temp_out") - F.col("hp_temp_in")
+    return out.select(
+        "*",
+        F.when(F.col("_streams").isNotNull(), masses[0] + masses[1] + masses[2]).alias("gas_mass_kg_h"),
+        (F.col("ov_temp_out") - F.col("ov_temp_in")).alias("ov_rise"),
+        F.when(F.col("_swapped"), -pump).otherwise(pump).alias("hp_rise"),
+    ).drop("_swapped", "_streams")
+
+
 def gas_heat_per_minute(demand: DataFrame) -> DataFrame:
     """Heat absorbed by all gas streams of a site per minute (missing streams count 0)."""
     return demand.groupBy("site", "minute").agg(F.sum(F.coalesce("heat_kjs", F.lit(0.0))).alias("gas_heat_kjs"))
@@ -444,3 +504,30 @@ def hourly_energy_balance(balance: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.try_divide(F.col("gas_heat_kjs"), denom)).alias("total_eff"),
         "cop_measured",
     )
+
+
+# ---------------------------------------------------------------- heat pumps against their rating
+
+
+def pump_performance(wide: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and local day, the heat pumps' delivered heat and COP beside the manufacturer's.
+
+    Only minutes with heat, power and a rated COP count, so that both sides cover the same time.
+    """
+    rated = with_site_flags(with_weighted_cop(wide, sites), sites)
+    power = nullsafe_sum(F.col("power1"), F.col("power2"))
+    counted = rated.select(
+        "site", local_date(F.col("minute")).alias("day"), *heat_columns(F.col("_swapped")), power.alias("power_w"), "cop1", "cop2", "q_total"
+    ).where("hp_kw IS NOT NULL AND power_w IS NOT NULL AND coalesce(cop1, cop2) IS NOT NULL")
+    sums = counted.groupBy("site", "day").agg(
+        F.count("*").alias("minutes"),
+        (F.sum("hp_kw") / 60).alias("heat_kwh"),
+        (F.sum("power_w") / 60000).alias("power_kwh"),
+        (F.sum("q_total") / 60000).alias("rated_kwh"),
+    )
+    return sums.select(
+        "*",
+        F.try_divide("heat_kwh", "power_kwh").alias("cop"),
+        F.try_divide("rated_kwh", "power_kwh").alias("rated_cop"),
+        F.try_divide(100 * F.col("heat_kwh"), F.col("rated_kwh")).alias("performance"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calorflow.functions.dims import small
-from calorflow.functions.signals import GAS_IN_PRESSURE, GAS_IN_TEMP, is_counter
+from calorflow.functions.signals import GAS_IN_PRESSURE, GAS_IN_TEMP, is_counter, is_interpolable_gauge
 from calorflow.functions.timecols import (
     SLOT_SECONDS,
     epoch,
@@ -399,6 +399,39 @@ def counters_only(series: DataFrame) -> DataFrame:
     return series.where(is_counter(F.col("signal")))
 
 
+# ---------------------------------------------------------------- repairs together
+
+
+def repaired_gauges(dense: DataFrame, gap: int = 20, head: int = 20) -> DataFrame:
+    """The gauges of a dense series: short gaps and the head filled, implausible inlet gas blanked."""
+    gauges = dense.where(is_interpolable_gauge(F.col("signal")))
+    return range_mask(backfill_head(interpolate_gaps(gauges, gap), head))
+
+
+def repaired_counters(dense: DataFrame) -> DataFrame:
+    """The counters of a dense series, non-decreasing and without gaps, under their own names."""
+    counters = counter_combine(counter_repair(dense.where(is_counter(F.col("signal")))))
+    return counters.withColumn("signal", F.regexp_replace("signal", "_actual$", ""))
+
+
+def repair_counts(logged: DataFrame) -> DataFrame:
+    """Per site, local day and signal of a dense series as logged, how many of its slots the repairs
+    filled, blanked or changed. Days and signals without any repair are listed, too."""
+    before, after = F.col("logged"), F.col("value")
+    kept = logged.select("site", "signal", "ts_utc", "value", F.col("value").alias("logged"))
+    return (
+        repaired_gauges(kept).unionByName(repaired_counters(kept))
+        .groupBy("site", local_date(F.col("ts_utc")).alias("day"), "signal")
+        .agg(
+            F.count("*").alias("slots"),
+            F.count_if(before.isNull()).alias("missing"),
+            F.count_if(before.isNull() & after.isNotNull()).alias("filled"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("blanked"),
+            F.count_if(before != after).alias("changed"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- channel selection and shape
 
 

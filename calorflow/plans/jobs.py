@@ -18,7 +18,7 @@ from calorflow.functions import registers
 from calorflow.functions.signals import AIR_TEMP, is_counter, is_interpolable_gauge
 from calorflow.operators import despike as despiking
 from calorflow.operators import energy, enrich, outliers, quality, reporting, rollups, series
-from calorflow.plans import ingest, telemetry
+from calorflow.plans import ingest, observations, telemetry
 from calorflow.plans.telemetry import Weather
 from calorflow.session import ensure_utc, scratch_dir
 from calorflow.sources import logger, weather
@@ -134,7 +134,21 @@ def dst_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def densify_grid(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """The dense series as kept for audits in the folder ``snapshot`` (a new one if not given)."""
-    return telemetry.audit_snapshot(telemetry.dense(spark, folder), snapshot)
+    return telemetry.audit_snapshot(telemetry.dense(spark, folder), snapshot).drop("day")
+
+
+def _calibrated_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
+
+
+def audit_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The series in current units, but with all gaps and outliers, as kept in the folder ``path``."""
+    dense = telemetry.densified(spark, folder, _calibrated_slots(spark, folder))
+    return telemetry.audit_snapshot(dense, path).select("site", "day", "ts_utc", "signal", "value")
+
+
+def repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return series.repair_counts(audit_snapshot(spark, folder))
 
 
 def missing_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +265,7 @@ def delta_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calibration_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
+    return _calibrated_slots(spark, folder)
 
 
 def device_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +371,23 @@ def forecast_extract(spark: SparkSession, folder: str) -> DataFrame:
     return weather.forecast_extract(read_table(spark, folder, "forecast_pages"))
 
 
+def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    items = weather.forecast_items(read_table(spark, folder, "forecast_pages"))
+    return weather.forecast_errors(items, weather_daily_parse(spark, folder))
+
+
+def weather_file_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land delivered observation files in the store ``root`` (a new one if not given) and return it."""
+    ensure_utc(spark)
+    stored, _ = observations.ingest_observations(read_table(spark, folder, "weather_files"), root or scratch_dir(spark, "observations"))
+    return stored.select("stn", "hour_end_utc", "temp_c", "pressure_hpa", "humidity", "file_name")
+
+
+def weather_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_metadata(read_table(spark, folder, "weather_files"))
+
+
 def forecast_conform(spark: SparkSession, folder: str) -> DataFrame:
     return weather.forecast_conform(forecast_extract(spark, folder))
 
@@ -450,6 +481,35 @@ def efficiencies(spark: SparkSession, folder: str) -> DataFrame:
     return _minute_balance(spark, folder).select("site", "minute", "boiler_eff", "cop_measured", "water_eff", "total_eff")
 
 
+def calculated_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All calculated columns of the minute balance under their report codes."""
+    wide, sites = _wide(spark, folder), read_table(spark, folder, "sites")
+    grid = energy.EnthalpyGrid(read_table(spark, folder, "enthalpy_grid"))
+    h_in = telemetry.stage(energy.bilinear_lookup(_inlet_points(spark, folder, wide), grid), "enthalpy")
+    streams = energy.fill_stream_gaps(energy.stream_minutes(registers.decode_by_firmware(_frames(spark, folder))))
+    streams = telemetry.stage(streams, "streams")
+    demand = energy.gas_heat_demand(streams, h_in, grid)
+    balance = energy.minute_balance(wide, sites, energy.gas_heat_per_minute(demand))
+    balance = balance.join(energy.stream_columns(streams, demand), ["site", "minute"], "left")
+    balance = balance.join(h_in.withColumnRenamed("enthalpy", "h_in"), ["site", "minute"], "left")
+    return reporting.calculated_columns(energy.with_site_totals(balance, sites))
+
+
+def heat_pump_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered heat and COP of each site and day beside the manufacturer's rating, from repaired minutes."""
+    w = Weather.read(spark, folder)
+    slots = telemetry.stage(_calibrated_slots(spark, folder), "slots")
+    gauges = series.densify_grid(slots).where(is_interpolable_gauge(F.col("signal")))
+    minutes = rollups.minute_rollup(series.interpolate_gaps(gauges))
+    minutes = telemetry.stage(outliers.outlier_repair(minutes, _bounds(spark, folder)), "minutes")
+    wide = telemetry.stage(energy.wide_minutes(minutes, _roles_of(slots)), "wide")
+    local = telemetry.local_weather(wide)
+    station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)
+    air = enrich.weather_override(local, _hourly_air(minutes), station).drop("replaced")
+    wide = wide.drop("air_temp", "air_pressure", "humidity").join(air, ["site", "minute"])
+    return energy.pump_performance(wide, w.sites)
+
+
 def hourly_heat_and_cop(spark: SparkSession, folder: str) -> DataFrame:
     wide = _wide(spark, folder)
     sites = read_table(spark, folder, "sites")

@@ -34,9 +34,23 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """Names of the tables in which telemetry and the station data for it have landed."""
+
+    files: str = "logger_files"
+    registers: str = "register_frames"
+    weather: str = "weather_hourly"
+    soil: str = "soil_hourly"
+
+
+#: What is delivered once a week for the weekly reports.
+WEEKLY_FEED = Feed("week_files", "week_registers", "week_weather", "week_soil")
+
+
 @dataclass(frozen=True)
 class Period:
-    """The local dates that a job covers, both included and open where None.
+    """The local dates that a job covers, both included and open where None, and where they landed.
 
     Readings come from the daily readings store if one is given, whose other days are not even
     listed, else from the landed files, of which only those of the period are parsed. One day more
@@ -46,6 +60,7 @@ class Period:
     start: dt.date | str | None = None
     end: dt.date | str | None = None
     store: str | None = None
+    feed: Feed = Feed()
 
     def _date(self, edge: str, days: int) -> dt.date | None:
         value = getattr(self, edge)
@@ -75,15 +90,15 @@ class Period:
 ALL_TIME = Period()
 
 
-def logger_files(spark: SparkSession, folder: str) -> DataFrame:
+def logger_files(spark: SparkSession, folder: str, feed: Feed = ALL_TIME.feed) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, folder, "logger_files")
+    return read_table(spark, folder, feed.files)
 
 
 def arrivals(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Accepted readings with their arrival keys (received_at, file_name, line_no)."""
     if period.store is None:
-        readings = logger.readings_with_arrival(logger.files_between(logger_files(spark, folder), *period.log_dates()))
+        readings = logger.readings_with_arrival(logger.files_between(logger_files(spark, folder, period.feed), *period.log_dates()))
     else:
         ensure_utc(spark)
         readings = ingest.date_range_scan(spark, period.store, *period.log_dates())
@@ -99,7 +114,7 @@ def densified(spark: SparkSession, folder: str, slots: DataFrame, period: Period
     should be parsed once."""
     reach = None
     if period.start is not None or period.end is not None:
-        stored = logger.logger_scan(logger_files(spark, folder)).where("accepted") if period.store is None else read_store(spark, period.store)
+        stored = logger.logger_scan(logger_files(spark, folder, period.feed)).where("accepted") if period.store is None else read_store(spark, period.store)
         reach = period.reach(stored.select("site", "log_date"))
     return series.densify_grid(stage(slots, "slots"), with_presence=with_presence, reach=reach)
 
@@ -109,12 +124,12 @@ def dense(spark: SparkSession, folder: str, with_presence: bool = False, period:
 
 
 def audit_snapshot(dense: DataFrame, path: str | None = None) -> DataFrame:
-    """Keep the dense series as logged, before anything is filled, by site and UTC day, and continue
-    from what is stored. Days written again are replaced."""
+    """Keep the dense series as logged, before anything is filled, by site and local ``day``, and
+    continue from what is stored. Days written again are replaced."""
     path = path or os.path.join(scratch_dir(dense.sparkSession, "audit"), "dense")
-    days = dense.withColumn("day", F.to_date("ts_utc"))
+    days = dense.withColumn("day", local_date(F.col("ts_utc")))
     days.repartition("site", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("site", "day").parquet(path)
-    return dense.sparkSession.read.schema(days.schema).parquet(path).select(dense.columns)
+    return dense.sparkSession.read.schema(days.schema).parquet(path)
 
 
 def minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,11 +176,11 @@ class Weather:
     soil: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Weather:
+    def read(cls, spark: SparkSession, folder: str, feed: Feed = ALL_TIME.feed) -> Weather:
         return cls(
             sites=read_table(spark, folder, "sites"),
-            hourly=weather.weather_hourly_parse(read_table(spark, folder, "weather_hourly")),
-            soil=weather.soil_temperature(read_table(spark, folder, "soil_hourly")),
+            hourly=weather.weather_hourly_parse(read_table(spark, folder, feed.weather)),
+            soil=weather.soil_temperature(read_table(spark, folder, feed.soil)),
         )
 
 

@@ -29,17 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorflow.functions import registers
-from calorflow.functions.signals import AIR_TEMP, GAS_IN_TEMP, is_counter, is_interpolable_gauge
+from calorflow.functions.signals import AIR_TEMP, GAS_IN_TEMP, is_counter
 from calorflow.functions.timecols import minute_of, to_local
 from calorflow.operators import despike as despiking
 from calorflow.operators import energy, enrich, outliers, reporting, rollups, series
 from calorflow.plans import telemetry
-from calorflow.plans.telemetry import ALL_TIME, Period, Weather, stage
+from calorflow.plans.telemetry import ALL_TIME, WEEKLY_FEED, Feed, Period, Weather, stage
 from calorflow.session import ensure_utc, scratch_dir
-from calorflow.tables import read_table
-
-GAP_LIMIT = 20
-HEAD_ROWS = 20
+from calorflow.tables import has_data, read_table
 
 # Hourly balance columns totalled per day and week.
 BALANCE_METRICS = ["ov_kw", "hp_kw", "power_w", "gas_heat_kjs", "burner_kw", "boiler_eff", "water_eff", "total_eff", "cop_measured"]
@@ -49,7 +46,7 @@ def calibrated_dense(spark: SparkSession, folder: str, period: Period = ALL_TIME
     """Calibrated 15 s series of a period with the flag ``present``, kept before anything is filled."""
     ensure_utc(spark)
     slots = enrich.calibration_rules(telemetry.snapped(spark, folder, period), read_table(spark, folder, "calibration"))
-    return telemetry.audit_snapshot(telemetry.densified(spark, folder, slots, period, with_presence=True))
+    return telemetry.audit_snapshot(telemetry.densified(spark, folder, slots, period, with_presence=True)).drop("day")
 
 
 def missing_minutes(dense: DataFrame) -> DataFrame:
@@ -59,23 +56,17 @@ def missing_minutes(dense: DataFrame) -> DataFrame:
     return flags.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in ("missing1", "missing2")])
 
 
-def repaired_dense(spark: SparkSession, folder: str, dense: DataFrame) -> DataFrame:
+def repaired_dense(dense: DataFrame, w: Weather) -> DataFrame:
     """Repaired 15 s series (long), NULL in slots with nothing logged."""
-    w = Weather.read(spark, folder)
     kept = series.drop_empty_rows(dense).select("site", "ts_utc", F.lit(True).alias("_kept"))
 
-    gauges = dense.where(is_interpolable_gauge(F.col("signal"))).select("site", "signal", "ts_utc", "value")
-    gauges = series.backfill_head(series.interpolate_gaps(gauges, GAP_LIMIT), HEAD_ROWS)
-    gauges = series.range_mask(gauges)
+    gauges = series.repaired_gauges(dense.select("site", "signal", "ts_utc", "value"))
     tgas = gauges.where(F.col("signal") == GAS_IN_TEMP).select("site", "ts_utc", "value")
     soil = enrich.soil_to_site(tgas.select("site", "ts_utc"), w.sites, w.soil)
     tgas = enrich.substitute_signal(tgas, w.sites, soil).select("site", F.lit(GAS_IN_TEMP).alias("signal"), "ts_utc", "value")
     gauges = gauges.where(F.col("signal") != GAS_IN_TEMP).unionByName(tgas)
 
-    counters = dense.where(is_counter(F.col("signal"))).select("site", "signal", "ts_utc", "value")
-    counters = series.counter_combine(series.counter_repair(counters)).withColumn(
-        "signal", F.regexp_replace("signal", "_actual$", "")
-    )
+    counters = series.repaired_counters(dense.select("site", "signal", "ts_utc", "value"))
     return blank_outages(gauges.unionByName(counters), kept)
 
 
@@ -86,10 +77,10 @@ def blank_outages(dense: DataFrame, kept: DataFrame) -> DataFrame:
     return dense.join(kept, ["site", "ts_utc"], "left").select("site", "signal", "ts_utc", value)
 
 
-def repaired_minutes(spark: SparkSession, folder: str, dense: DataFrame) -> DataFrame:
+def repaired_minutes(dense: DataFrame, w: Weather, bounds: DataFrame) -> DataFrame:
     """Minute rollup of the repaired series with despiked air temperature and outlier
     runs repaired against the signal bounds."""
-    minutes = stage(rollups.minute_rollup(repaired_dense(spark, folder, dense)), "rollup")
+    minutes = stage(rollups.minute_rollup(repaired_dense(dense, w)), "rollup")
     air = minutes.where(F.col("signal") == AIR_TEMP).select("site", "minute", "value")
     air = series.fill_all_gaps(despiking.despike(air), keys=("site",), ts="minute").select(
         "site", F.lit(AIR_TEMP).alias("signal"), "minute", "value"
@@ -97,38 +88,15 @@ def repaired_minutes(spark: SparkSession, folder: str, dense: DataFrame) -> Data
     minutes = minutes.where(F.col("signal") != AIR_TEMP).unionByName(air)
     gauges = minutes.where(~is_counter(F.col("signal")))
     counters = minutes.where(is_counter(F.col("signal")))
-    bounds = read_table(spark, folder, "signal_bounds")
     return outliers.outlier_repair(gauges, bounds).unionByName(counters)
 
 
-STREAM_QUANTITIES = ["flow", "pressure", "temperature", "mass_kg_h", "h_out", "rise", "heat_kjs"]
-
-
-def stream_columns(streams: DataFrame, demand: DataFrame) -> DataFrame:
-    """Per (site, minute) what is measured and calculated of each gas stream, NULL for a stream that
-    the site does not have, and the mass flow of the first two together."""
-    s = streams.join(demand.drop("h_in"), ["site", "stream", "minute"], "left")
-    cols = []
-    for n in (1, 2, 3):
-        for q in STREAM_QUANTITIES:
-            cols.append(F.first(F.when(F.col("stream") == n, F.col(q)), ignorenulls=True).alias(f"stream{n}_{q}"))
-    return s.groupBy("site", "minute").agg(*cols).withColumn("gas_mass_kg_h", F.col("stream1_mass_kg_h") + F.col("stream2_mass_kg_h"))
-
-
-def water_rises(balance: DataFrame, sites: DataFrame) -> DataFrame:
-    """``balance`` plus the temperature rise over the boiler's circuit and over the heat pump, whose
-    sensors are swapped at some sites."""
-    pump = F.col("hp_temp_out") - F.col("hp_temp_in")
-    out = energy.with_site_flags(balance, sites).withColumn("ov_rise", F.col("ov_temp_out") - F.col("ov_temp_in"))
-    return out.withColumn("hp_rise", F.when(F.col("_swapped"), -pump).otherwise(pump)).drop("_swapped")
-
-
 def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Wide minute table of a period with measured, auxiliary and calculated report columns."""
-    w = Weather.read(spark, folder)
+    w = Weather.read(spark, folder, period.feed)
     sites = read_table(spark, folder, "sites")
     dense = calibrated_dense(spark, folder, period)
-    minutes = stage(repaired_minutes(spark, folder, dense), "minutes")
+    minutes = stage(repaired_minutes(dense, w, read_table(spark, folder, "signal_bounds")), "minutes")
     roles = enrich.device_roles(minutes.select("site", "signal"))
     wide = stage(telemetry.wide(minutes, roles), "wide")
 
@@ -143,14 +111,14 @@ def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME)
     wide = wide.join(pabs, ["site", "minute"], "left")
     grid = energy.EnthalpyGrid(read_table(spark, folder, "enthalpy_grid"))
     h_in = stage(energy.bilinear_lookup(wide.select("site", "minute", "gas_in_temp", "pgas_abs"), grid), "enthalpy")
-    frames = read_table(spark, folder, "register_frames").where(period.covers(F.col("ts_utc")))
-    streams = stage(energy.stream_minutes(registers.decode_by_firmware(frames)), "streams")
+    frames = read_table(spark, folder, period.feed.registers).where(period.covers(F.col("ts_utc")))
+    streams = stage(energy.fill_stream_gaps(energy.stream_minutes(registers.decode_by_firmware(frames))), "streams")
     demand = energy.gas_heat_demand(streams, h_in, grid)
     balance = energy.minute_balance(wide, sites, energy.gas_heat_per_minute(demand))
-    for more in (stream_columns(streams, demand), h_in.withColumnRenamed("enthalpy", "h_in"), missing_minutes(dense)):
+    for more in (energy.stream_columns(streams, demand), h_in.withColumnRenamed("enthalpy", "h_in"), missing_minutes(dense)):
         balance = balance.join(more, ["site", "minute"], "left")
 
-    out = water_rises(energy.with_weighted_cop(balance, sites), sites).where(period.covers(F.col("minute")))
+    out = energy.with_site_totals(energy.with_weighted_cop(balance, sites), sites).where(period.covers(F.col("minute")))
     gas_l_h = (F.col("gas_delta") * F.lit(60000.0)).alias("gas_l_h")
     return stage(out.select("*", gas_l_h), "minute-balance")
 
@@ -166,9 +134,9 @@ def metric_hours(hourly: DataFrame, metrics: list[str] = BALANCE_METRICS) -> Dat
     )
 
 
-def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None) -> DataFrame:
+def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None, feed: Feed = WEEKLY_FEED) -> DataFrame:
     """Day and week totals of the hourly energy balance for every complete ISO week."""
-    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store)))
+    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store, feed)))
     weeks = reporting.complete_weeks(hourly.select("site", "hour"))
     totals = reporting.period_totals(metric_hours(hourly), weeks)
     return totals.withColumnRenamed("signal", "metric").drop("kind")
@@ -185,11 +153,11 @@ def whole_weeks(start: Column, end: Column) -> Column:
     )
 
 
-def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None) -> DataFrame:
+def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None, store: str | None = None, feed: Feed = WEEKLY_FEED) -> DataFrame:
     """Weekly totals of the hourly balance for every whole Monday–Sunday (local) week in
     [start_date, end_date] (default: each site's whole span), computed as one job with the
     week as a grouping key."""
-    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store)))
+    hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store, feed)))
     local = hourly.withColumn("_day", F.to_date(to_local(F.col("hour"))))
     span = local.groupBy("site").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
     lo = F.to_date(F.lit(str(start_date))) if start_date is not None else F.col("_first")
@@ -204,23 +172,17 @@ def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=
     )
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
-
-
 def minute_report(spark: SparkSession, folder: str) -> DataFrame:
     """Minute report columns (codes, descriptions and units in the column metadata)."""
     return reporting.report_projection(minute_balance(spark, folder), ts="minute")
 
 
-def weekly_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def weekly_export(spark: SparkSession, folder: str, out: str | None = None, feed: Feed = WEEKLY_FEED) -> DataFrame:
     """Write minute and hour report tables per site and complete ISO week, with and
     without calculated columns (expected heat left out), labelled by the week's local date
     range; return one summary row per written (table, site, week)."""
     out = out or scratch_dir(spark, "export")
-    minutes = minute_balance(spark, folder)
+    minutes = minute_balance(spark, folder, Period(feed=feed))
     hourly = hourly_balance(minutes)
     reported = [name for name, *_ in [*reporting.MEASURED_COLUMNS, *reporting.CALCULATED_COLUMNS]]
     others = sorted(set(reported) - set(hourly.columns))
@@ -250,7 +212,7 @@ def weekly_export(spark: SparkSession, folder: str, out: str | None = None) -> D
         # Only the (site, week) partitions written here are replaced.
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("site", "iso_year", "iso_week").parquet(path)
         # A run without any complete week writes no data files; report nothing for it.
-        stored = spark.read.schema(df.schema).parquet(path) if _has_data(spark, path) else df.limit(0)
+        stored = spark.read.schema(df.schema).parquet(path) if has_data(spark, path) else df.limit(0)
         summaries.append(
             stored.groupBy("site", "iso_year", "iso_week", "label").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name))
         )

@@ -153,8 +153,9 @@ def _forecast_date(text: Column, fetched: Column) -> Column:
     return F.when(ok, F.when(this_year >= base, this_year).otherwise(next_year))
 
 
-def forecast_extract(pages: DataFrame) -> DataFrame:
-    """One row per forecast day (``<li>`` of the forecast list) of every archived page."""
+def forecast_items(pages: DataFrame) -> DataFrame:
+    """One row per forecast day (``<li>`` of the forecast list) of every archived page, with the time
+    at which the page was fetched."""
     items = F.regexp_extract_all(
         F.regexp_extract(F.regexp_replace(F.col("html"), r"[\r\n]", " "), _TABLE, 1), F.lit(_ITEM), 1
     )
@@ -175,6 +176,7 @@ def forecast_extract(pages: DataFrame) -> DataFrame:
     return days.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("station").cast("long").alias("station"),
+        "fetched_at",
         "item",
         _forecast_date(_span(spans, 0), F.col("fetched_at")).alias("forecast_date"),
         _int_before(_span(spans, 2), "&deg;").alias("max_c"),
@@ -187,6 +189,33 @@ def forecast_extract(pages: DataFrame) -> DataFrame:
     )
 
 
+def forecast_extract(pages: DataFrame) -> DataFrame:
+    """The forecast days of archived pages."""
+    return forecast_items(pages).drop("fetched_at")
+
+
+# What a forecast names and the column of the daily observations it is held against.
+VERIFIED = {"max_c": "tx_c", "min_c": "tn_c", "rain_mm": "rain_mm", "sunshine": "sunshine_pct"}
+
+
+def forecast_errors(items: DataFrame, observed: DataFrame) -> DataFrame:
+    """Mean and mean absolute error of the forecasts by station, element and days ahead.
+
+    ``items`` are forecast days (see :func:`forecast_items`), ``observed`` parsed daily observations.
+    A pair counts for an element if both values are known.
+    """
+    ahead = F.datediff("forecast_date", F.to_date("fetched_at")).cast("int")
+    errors = [
+        F.struct(F.lit(said).alias("element"), (F.col(f"f.{said}").cast("double") - F.col(f"o.{seen}").cast("double")).alias("error"))
+        for said, seen in VERIFIED.items()
+    ]
+    met = items.alias("f").join(observed.alias("o"), (F.col("f.station") == F.col("o.stn")) & (F.col("f.forecast_date") == F.col("o.day")))
+    pairs = met.select("station", ahead.alias("lead_days"), F.inline(F.array(*errors))).where("error IS NOT NULL")
+    return pairs.groupBy("station", "element", "lead_days").agg(
+        F.count("*").alias("pairs"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae")
+    )
+
+
 def forecast_conform(forecasts: DataFrame) -> DataFrame:
     """Forecasts in the units and codes of daily observations (0.1 °C, 0.1 mm, 0.1 m/s)."""
     beaufort = F.array(*[F.lit(v) for v in BEAUFORT_MS])
@@ -206,36 +235,92 @@ def forecast_conform(forecasts: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- delivered observation files
+
+_COMMENT = r'^"?#'
+_INTEGER = r"^[+-]?[0-9]+$"
+
+
+def _numbered_lines(files: DataFrame, *columns: Column | str) -> DataFrame:
+    """``line`` and its number from 1 for each line of delivered files; a CR at its end is dropped."""
+    lines = files.select("file_name", "received_at", *columns, F.posexplode(F.split("body", "\n")).alias("pos", "text"))
+    return lines.select("*", (F.col("pos") + 1).alias("line_no"), F.regexp_replace("text", "\r$", "").alias("line")).drop("pos", "text")
+
+
+def observation_lines(files: DataFrame) -> DataFrame:
+    """The data lines of delivered observation files, with the ``reason`` where one is rejected.
+
+    The last comment line of a file names the comma-separated columns. A line is rejected if it has
+    more or fewer fields, if its station is no number, its date or hour does not exist, or any
+    other field is neither empty nor an integer.
+    """
+    comments = F.filter(F.split("body", "\r?\n"), lambda line: line.rlike(_COMMENT))
+    header = F.regexp_replace(F.try_element_at(comments, F.lit(-1)), _COMMENT + '|"$', "")
+
+    def trimmed(text: Column) -> Column:
+        return F.transform(F.split(text, ","), lambda field: F.regexp_replace(field, r"^\s+|\s+$", ""))
+
+    def field(name: str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+    def number(name: str, kind: str) -> Column:
+        return F.when(field(name).rlike(_INTEGER), field(name).try_cast(kind))
+
+    lines = _numbered_lines(files, trimmed(header).alias("names")).where((F.col("line") != "") & ~F.col("line").rlike(_COMMENT))
+    lines = lines.withColumn("fields", trimmed(F.col("line")))
+    stn, date, hh = number("STN", "long"), field("YYYYMMDD"), number("HH", "int")
+    reason = (
+        F.when(~F.coalesce(F.size("fields") == F.size("names"), F.lit(False)), "field count")
+        .when(stn.isNull(), "station")
+        .when(station_date(date).isNull(), "date")
+        .when(~F.coalesce(hh.between(1, 24), F.lit(False)), "hour")
+        .when(F.exists("fields", lambda f: (f != "") & ~f.rlike(_INTEGER)), "value")
+    )
+    return lines.select(
+        "file_name", "received_at", "line_no", "line", reason.alias("reason"),
+        stn.alias("stn"),
+        hour_end(date, hh).alias("hour_end_utc"),
+        tenths(number("T", "double")).alias("temp_c"),
+        tenths(number("P", "double")).alias("pressure_hpa"),
+        number("U", "double").alias("humidity"),
+    )
+
+
+def latest_observations(observations: DataFrame) -> DataFrame:
+    """For each station and hour the observation received last, whole, also where it has NULLs."""
+    arrival = F.struct("received_at", "file_name", "line_no")
+    row = F.struct(*[c for c in observations.columns if c not in ("stn", "hour_end_utc")])
+    return observations.groupBy("stn", "hour_end_utc").agg(F.max_by(row, arrival).alias("row")).select("stn", "hour_end_utc", "row.*")
+
+
 # ---------------------------------------------------------------- station metadata
 
 _STATION_LINE = r"^#\s*([0-9]+)\s*:?\s+(-?[0-9.]+)\s+(-?[0-9.]+)\s+(-?[0-9.]+)\s+(.+?)\s*$"
 _LEGEND_LINE = r"^#\s*([A-Z][A-Z0-9]*)\s*[:=]\s*(.+?)\s*$"
 
 
-def weather_metadata(lines: DataFrame) -> DataFrame:
-    """Station list and variable legend from the comment blocks of landed observation files.
+def weather_metadata(files: DataFrame) -> DataFrame:
+    """Station list and variable legend from the comment blocks of delivered observation files.
 
-    ``lines`` holds one row per text line (``line``) of one or more files. Station lines look
-    like ``# 260:  5.180  52.100  1.90  De Bilt`` (number, longitude, latitude, altitude,
-    multi-word name); legend lines like ``# TG  : Daily mean temperature``. Returns rows
-    ``(kind, key, longitude, latitude, altitude, name)`` where kind is 'station' or
-    'variable', de-duplicated across files.
+    Station lines look like ``# 260:  5.180  52.100  1.90  De Bilt`` (number, longitude, latitude,
+    altitude, name of one or more words); legend lines like ``# TG  : Daily mean temperature``.
+    Returns rows ``(kind, key, longitude, latitude, altitude, name)`` where kind is 'station' or
+    'variable', as the file received last has them.
     """
-    line = F.col("line")
-    station = lines.where(line.rlike(_STATION_LINE)).select(
-        F.lit("station").alias("kind"),
-        F.regexp_extract(line, _STATION_LINE, 1).alias("key"),
-        F.regexp_extract(line, _STATION_LINE, 2).cast("double").alias("longitude"),
-        F.regexp_extract(line, _STATION_LINE, 3).cast("double").alias("latitude"),
-        F.regexp_extract(line, _STATION_LINE, 4).cast("double").alias("altitude"),
-        F.regexp_extract(line, _STATION_LINE, 5).alias("name"),
-    )
-    legend = lines.where(~line.rlike(_STATION_LINE) & line.rlike(_LEGEND_LINE)).select(
-        F.lit("variable").alias("kind"),
-        F.regexp_extract(line, _LEGEND_LINE, 1).alias("key"),
-        F.lit(None).cast("double").alias("longitude"),
-        F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("altitude"),
-        F.regexp_extract(line, _LEGEND_LINE, 2).alias("name"),
+    line = F.regexp_replace("line", r'^"|"$', "")
+    lines = _numbered_lines(files).where(F.col("line").rlike(_COMMENT)).withColumn("line", line)
+    line, is_station = F.col("line"), F.col("line").rlike(_STATION_LINE)
+
+    def place(group: int) -> Column:
+        return F.when(is_station, F.regexp_extract(line, _STATION_LINE, group)).try_cast("double")
+
+    def text(in_station: int, in_legend: int) -> Column:
+        return F.when(is_station, F.regexp_extract(line, _STATION_LINE, in_station)).otherwise(F.regexp_extract(line, _LEGEND_LINE, in_legend))
+
+    found = lines.where(is_station | line.rlike(_LEGEND_LINE)).select(
+        F.when(is_station, "station").otherwise("variable").alias("kind"),
+        text(1, 1).alias("key"),
+        F.struct(place(2).alias("longitude"), place(3).alias("latitude"), place(4).alias("altitude"), text(5, 2).alias("name")).alias("row"),
+        F.struct("received_at", "file_name", "line_no").alias("arrival"),
     )
-    return station.unionByName(legend).dropDuplicates(["kind", "key"])
+    return found.groupBy("kind", "key").agg(F.max_by("row", "arrival").alias("row")).select("kind", "key", "row.*")

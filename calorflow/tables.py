@@ -17,6 +17,11 @@ TABLES = (
     "weather_daily",
     "soil_hourly",
     "forecast_pages",
+    "weather_files",
+    "week_files",
+    "week_registers",
+    "week_weather",
+    "week_soil",
     "signal_bounds",
     "enthalpy_grid",
 )
@@ -32,3 +37,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.parquet(path).schema
     fields = [StructField(f.name, StringType() if f.name == "site" else f.dataType) for f in found]
     return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` that is not without any file."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(found) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(found))

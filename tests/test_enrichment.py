@@ -7,7 +7,6 @@ from helpers import T0, approx, series_df, values_of
 from pyspark.sql import functions as F
 
 from calorflow.operators import energy, enrich, quality, reporting, rollups, series
-from calorflow.plans import weekly
 
 HOUR = dt.timedelta(hours=1)
 LOCAL = "site string, minute timestamp, air_temp double, air_pressure double, humidity double"
@@ -90,14 +89,17 @@ def test_report_columns_of_the_gas_streams(spark, streams):
     grid = energy.EnthalpyGrid(spark.createDataFrame(points, "pressure double, temperature double, enthalpy double"))
     flows = spark.createDataFrame([("a", n, T0, 100.0 * n, 10.0, 10.0) for n in range(1, streams + 1)], "site string, stream int, minute timestamp, flow double, pressure double, temperature double")
     inlet = spark.createDataFrame([("a", T0, 20.0)], "site string, minute timestamp, enthalpy double")
-    wide = weekly.stream_columns(flows, energy.gas_heat_demand(flows, inlet, grid)).withColumn("h_in", F.lit(20.0))
+    sites = spark.createDataFrame([("a", False, streams)], "site string, hp_sensors_swapped boolean, n_streams int")
+    wide = energy.stream_columns(flows, energy.gas_heat_demand(flows, inlet, grid)).withColumn("h_in", F.lit(20.0))
+    temperatures = [F.lit(1.0).alias(f"{meter}_temp_{side}") for meter in ("hp", "ov") for side in ("in", "out")]
+    wide = energy.with_site_totals(wide.select("*", *temperatures), sites)
     with pytest.raises(ValueError, match="air_temp"):
         reporting.report_projection(wide)
     others = {m[0] for m in reporting.MEASURED_COLUMNS + reporting.CALCULATED_COLUMNS} - set(wide.columns)
     report = reporting.report_projection(wide.select("*", *[F.lit(1.0).alias(c) for c in sorted(others)]))
     row = _row(report)
     third = streams == 3 or None
-    expected = {"RV1": 83.34, "RV2": 166.68, "RV2a": third and 250.02, "RV3": 250.02, "RV4": 20, "RV5": 30, "RV6": 30, "RV6a": third and 30}
+    expected = {"RV1": 83.34, "RV2": 166.68, "RV2a": third and 250.02, "RV3": 500.04 if third else 250.02, "RV4": 20, "RV5": 30, "RV6": 30, "RV6a": third and 30}
     expected |= {"RV7": 10, "RV8": 10, "RV8a": third and 10, "RV9": 0.232, "RV10": 0.463, "RV10a": third and 0.694, "MV12": third and 300}
     approx([row[c] for c in expected], list(expected.values()), 0.0011)
     assert report.schema["RV9"].metadata == {"code": "RV9", "description": "Stream1 Heat demand", "unit": "kJ/s"}
