@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calorflow.functions.dims import small
+from calorflow.functions.dims import BROADCAST_ROWS, small
 from calorflow.functions.signals import belimo_number
 from calorflow.functions.timecols import epoch, exact_mean, hour_of, local_date
 from calorflow.operators.enrich import ROLES
@@ -210,80 +210,51 @@ def weighted_cop(wide: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 class EnthalpyGrid:
-    """A full rectangular enthalpy table h(T, p) held as literal axes and values.
+    """A full rectangular enthalpy table h(T, p) as cells with their four corners.
 
-    The table is a fixed physical property table (a few hundred points); its size is
-    checked before it is read into the plan as literals, so every lookup is a native
-    expression (no join, no Python).
+    Points find the number of their cell from the two axes, which are short, and are joined with it;
+    the cells are broadcast if they are few.
     """
 
-    MAX_POINTS = 10_000
-
     def __init__(self, grid: DataFrame):
-        n = grid.limit(self.MAX_POINTS + 1).count()
-        if n > self.MAX_POINTS:
-            raise ValueError(f"enthalpy grid has more than {self.MAX_POINTS} points")
-        rows = grid.groupBy("pressure", "temperature").agg(F.first("enthalpy").alias("enthalpy")).collect()
-        self.pressures = sorted({float(r["pressure"]) for r in rows})
-        self.temperatures = sorted({float(r["temperature"]) for r in rows})
-        table = {(float(r["pressure"]), float(r["temperature"])): float(r["enthalpy"]) for r in rows}
-        missing = [(p, t) for p in self.pressures for t in self.temperatures if (p, t) not in table]
-        if missing:
-            raise ValueError(f"enthalpy grid is not rectangular; missing {missing[:3]}")
-        self.values = [[table[(p, t)] for t in self.temperatures] for p in self.pressures]
+        points = grid.groupBy("pressure", "temperature").agg(F.first("enthalpy").alias("h"))
+        axes = [F.array_sort(F.collect_set(c)).alias(c) for c in ("pressure", "temperature")]
+        found = points.agg(*axes, F.count("*").alias("points")).head()
+        self.pressures, self.temperatures = found.pressure, found.temperature
+        if found.points != len(self.pressures) * len(self.temperatures):
+            raise ValueError("enthalpy grid is not rectangular: some pairs of pressure and temperature are missing")
+        up_p, up_t = Window.partitionBy("temperature").orderBy("pressure"), Window.partitionBy("pressure").orderBy("temperature")
+        edges = points.select(
+            F.row_number().over(up_p).alias("ip"), F.row_number().over(up_t).alias("it"), "pressure", "temperature",
+            F.col("h").alias("h00"), F.lead("h").over(up_p).alias("h10"), F.lead("pressure").over(up_p).alias("p1"),
+        )
+        beyond = F.lead(F.struct("temperature", "h00", "h10")).over(up_t)
+        cells = edges.withColumn("next", beyond).where("p1 IS NOT NULL AND next IS NOT NULL").select(
+            "ip", "it", F.col("pressure").alias("p0"), "p1", F.col("temperature").alias("t0"), F.col("next.temperature").alias("t1"),
+            "h00", "h10", F.col("next.h00").alias("h01"), F.col("next.h10").alias("h11"),
+        )
+        self.cells = F.broadcast(cells) if found.points <= BROADCAST_ROWS else cells
 
     @staticmethod
     def _cell(axis: list[float], x: Column) -> Column:
-        """1-based index of the cell's upper corner: count of axis values below x, at least 1."""
-        expr = F.lit(len(axis) - 1)
-        for i in range(len(axis) - 1, 0, -1):
-            expr = F.when(x <= F.lit(axis[i]), F.lit(max(i, 1))).otherwise(expr)
-        return expr
+        """Number of a value's cell: how many axis values are below it, at least 1."""
+        return F.greatest(F.size(F.filter(F.lit(axis), lambda edge: edge < x)), F.lit(1))
 
     def add(self, df: DataFrame, t: str, p: str, out: str) -> DataFrame:
         """``df`` with column ``out`` = bilinear h at (t, p): linear in p, then in T;
         extrapolated below the grid, NULL above the largest value on either axis or for a
-        NULL input.
-
-        Built as three projections (cell index, corners, interpolation) so each
-        sub-expression is evaluated once per row.
-        """
-        pa = F.array(*[F.lit(v) for v in self.pressures])
-        ta = F.array(*[F.lit(v) for v in self.temperatures])
-        h = F.array(*[F.array(*[F.lit(v) for v in row]) for row in self.values])
-        tag = f"_{out}"
-        x_t, x_p = F.col(t), F.col(p)
-        staged = df.withColumn(f"{tag}_ip", self._cell(self.pressures, x_p)).withColumn(
-            f"{tag}_it", self._cell(self.temperatures, x_t)
-        )
-        ip, it = F.col(f"{tag}_ip"), F.col(f"{tag}_it")
-
-        def at(i_p: Column, i_t: Column) -> Column:
-            return F.element_at(F.element_at(h, i_p), i_t)
-
-        corners = {
-            "p0": F.element_at(pa, ip),
-            "p1": F.element_at(pa, ip + 1),
-            "t0": F.element_at(ta, it),
-            "t1": F.element_at(ta, it + 1),
-            "h00": at(ip, it),
-            "h10": at(ip + 1, it),
-            "h01": at(ip, it + 1),
-            "h11": at(ip + 1, it + 1),
-        }
-        staged = staged.select("*", *[c.alias(f"{tag}_{k}") for k, c in corners.items()])
-
-        def c(k: str) -> Column:
-            return F.col(f"{tag}_{k}")
-
-        staged = staged.withColumn(f"{tag}_fp", (x_p - c("p0")) / (c("p1") - c("p0")))
-        staged = staged.withColumn(f"{tag}_ht0", c("h00") + (c("h10") - c("h00")) * c("fp")).withColumn(
-            f"{tag}_ht1", c("h01") + (c("h11") - c("h01")) * c("fp")
-        )
-        value = c("ht0") + (c("ht1") - c("ht0")) * (x_t - c("t0")) / (c("t1") - c("t0"))
-        inside = (x_p <= F.lit(self.pressures[-1])) & (x_t <= F.lit(self.temperatures[-1]))
-        helpers = [f"{tag}_{k}" for k in ["ip", "it", *corners, "fp", "ht0", "ht1"]]
-        return staged.withColumn(out, F.when(inside, value)).drop(*helpers)
+        NULL input."""
+        cell = F.struct("p0", "p1", "t0", "t1", "h00", "h10", "h01", "h11").alias("_cell")
+        cells = self.cells.select(F.col("ip").alias("_ip"), F.col("it").alias("_it"), cell)
+        placed = df.withColumns({"_ip": self._cell(self.pressures, F.col(p)), "_it": self._cell(self.temperatures, F.col(t))})
+
+        def c(name: str) -> Column:
+            return F.col(f"_cell.{name}")
+
+        share = (F.col(p) - c("p0")) / (c("p1") - c("p0"))
+        low, high = (c(a) + (c(b) - c(a)) * share for a, b in (("h00", "h10"), ("h01", "h11")))
+        value = low + (high - low) * (F.col(t) - c("t0")) / (c("t1") - c("t0"))
+        return placed.join(cells, ["_ip", "_it"], "left").withColumn(out, value).drop("_ip", "_it", "_cell")
 
 
 def bilinear_lookup(points: DataFrame, grid: EnthalpyGrid, t: str = "gas_in_temp", p: str = "pgas_abs") -> DataFrame:

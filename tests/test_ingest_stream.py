@@ -1,8 +1,10 @@
 """Daily store ingest (rerun safety) and streaming jobs agree with the batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
+from helpers import T0, files_df
 from pyspark.sql import functions as F
 
 from calorflow.operators import rollups, series
@@ -102,3 +104,20 @@ def test_stream_minutes_equal_batch_minutes_with_readings(spark, data_root):
     batch = rollups.minute_rollup(snapped).select("site", "signal", "minute", "value")
     _same(streamed.select("site", "signal", "minute", F.round("value", 9).alias("value")),
           batch.select("site", "signal", "minute", F.round("value", 9).alias("value")))
+
+
+def test_a_very_late_file_still_changes_its_minute(spark, tmp_path):
+    """Made-up files of one reading each; the last lands weeks after its minute."""
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+
+    def land(name, at, value, received):
+        body = "\n".join(["N;1", "S;PgasIn", "U;bar", "T;tag", f"D;{at:%y/%m/%d %H:%M:%S};1;{value};0"])
+        files_df(spark, [("007", name, received, body)]).write.mode("append").parquet(landing)
+        logger_stream.stream_minute_rollup(logger_stream.logger_file_stream(spark, landing), out, checkpoint)
+        return {r.minute: r.value for r in logger_stream.latest_minutes(spark, out).collect()}
+
+    later = T0 + dt.timedelta(days=30)
+    assert land("a.txt", T0, 1.0, T0) == {T0: 1.0}
+    assert land("b.txt", later, 5.0, later) == {T0: 1.0, later: 5.0}
+    assert land("c.txt", T0 + dt.timedelta(seconds=15), 2.0, later) == {T0: 1.5, later: 5.0}
+    assert [r.minute for r in logger_stream.final_minutes(spark, out).collect()] == [T0]

@@ -46,3 +46,13 @@ def test_only_minutes_with_both_sides_count_for_performance(spark):
     rated = energy.rated_cop(wide.limit(1), sites).head().cop1
     assert (got.day, got.minutes) == (T0.date(), 60)
     approx([got.heat_kwh, got.power_kwh, got.cop, got.rated_cop, got.performance], [4.19, 2.0, 2.095, rated, 100 * 2.095 / rated])
+
+
+def test_a_large_enthalpy_grid(spark):
+    """h = 2 T + p on 110 x 110 points, of which a point between four is exact."""
+    axis = spark.range(110).select(F.col("id").cast("double").alias("pressure"))
+    grid = axis.crossJoin(axis.toDF("temperature")).withColumn("enthalpy", F.expr("2 * temperature + pressure"))
+    points = [("a", T0, 3.5, 7.25), ("b", T0, -1.0, 109.0), ("c", T0, 109.5, 1.0), ("d", T0, None, 1.0)]
+    points = spark.createDataFrame(points, "site string, minute timestamp, gas_in_temp double, pgas_abs double")
+    got = {r.site: r.enthalpy for r in energy.bilinear_lookup(points, energy.EnthalpyGrid(grid)).collect()}
+    approx([got[s] for s in "abcd"], [14.25, 107.0, None, None])
