@@ -9,6 +9,11 @@ A bucket may hold very many copies, so its members are not all paired. They are
 further sketch entries, which puts the most alike next to each other, and each is paired with the
 member before it and the first. Pairs are aligned, the most promising first, as long as they join
 different groups.
+
+Near copies that share a long passage with many strangers can lie apart in that order. So where a
+bucket's members are still in different groups, all pairs that can be alike enough are found by a
+prefix filter: with the runs of each document sorted from rare to common, such pairs share one of
+the first, and its place limits how many more they can share.
 """
 
 from __future__ import annotations
@@ -30,6 +35,11 @@ from calorflow.tables import read_table
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ENTRIES = 20, 2
+#: Members of a bucket that are all paired with each other.
+ALL_PAIRED = 3
+#: Cells in which runs are counted to sort them. With more runs than cells, more pairs are looked at;
+#: the result stays the same.
+COUNT_CELLS = 1 << 22
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, BANDS * BAND_ENTRIES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -86,17 +96,21 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY
     return aligned / (len(a) + len(b) - aligned) if aligned else 0.0
 
 
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """Hashes of the words of each text."""
+    words = split_words(texts)
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words.vocab.to_pylist()], np.uint64)
+    hashes = hashes[words.codes] if len(hashes) else np.zeros(0, np.uint64)
+    return [hashes[start:end] for start, end in zip(words.bounds, words.bounds[1:], strict=False)]
+
+
 def sketches(texts: DataFrame) -> DataFrame:
     """doc_id, a digest of the document's words, and the bands of its sketch; none if it has too few words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(batch.column("text"))
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words.vocab.to_pylist()], np.uint64)
-            hashes = hashes[words.codes] if len(hashes) else np.zeros(0, np.uint64)
             digests, bands = [], []
-            for start, end in zip(words.bounds, words.bounds[1:], strict=False):
-                own = hashes[start:end]
+            for own in word_hashes(batch.column("text")):
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 bands.append(order_sketch(labelled_runs(own)).view(np.int64) if len(own) >= RUN_WORDS else [])
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "words": pa.array(digests, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
@@ -104,29 +118,105 @@ def sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id long, words binary, bands array<long>")
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """doc, other and place: the pairs of each document, those that meet in most buckets first."""
+def _placed(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (doc, other) with their place among the document's: those given most often come first."""
+    met = pairs.groupBy("doc", "other").agg(F.count("*").alias("times"))
+    return met.withColumn("place", F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("times"), "other"))).drop("times")
+
+
+def bucket_pairs(distinct: DataFrame) -> DataFrame:
+    """doc and other: pairs that meet in a bucket. Members of buckets of which not all pairs are
+    given have a row with the bucket instead of the other document."""
     members = distinct.select("doc", "bands", F.posexplode("bands").alias("band", "value"))
     members = members.select("band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"), "doc")
+    schema = pa.schema([("doc", pa.int64()), ("other", pa.int64()), ("bucket", pa.int64())])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = first = previous = None
+        size, cut, waiting = 0, True, []
         for batch in batches:
-            docs, others = [], []
+            docs, others, buckets = [], [], []
             for band, value, doc in zip(*(batch.column(c).to_pylist() for c in ("band", "value", "doc")), strict=True):
                 if bucket == (band, value):
                     near = {first, previous}
                     docs += [doc] * len(near)
                     others += near
+                    buckets += [None] * len(near)
                 else:
-                    bucket, first = (band, value), doc
+                    # The first bucket of a task may have begun in another, and the last may go on there.
+                    cut = bucket is None
+                    bucket, first, size, waiting = (band, value), doc, 0, []
                 previous = doc
-            yield pa.RecordBatch.from_pydict({"doc": pa.array(docs, pa.int64()), "other": pa.array(others, pa.int64())})
+                size += 1
+                waiting.append(doc)
+                if cut or size > ALL_PAIRED:
+                    docs += waiting
+                    others += [None] * len(waiting)
+                    buckets += [value] * len(waiting)
+                    waiting = []
+            yield pa.RecordBatch.from_pydict({"doc": docs, "other": others, "bucket": buckets}, schema=schema)
+        if waiting:
+            yield pa.RecordBatch.from_pydict({"doc": waiting, "other": [None] * len(waiting), "bucket": [bucket[1]] * len(waiting)}, schema=schema)
 
     # Sorting by ranges splits a bucket with very many members between tasks.
     keys = ["band", "value", "next", "doc"]
-    met = members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(pairs, "doc long, other long").groupBy("doc", "other").agg(F.count("*").alias("buckets"))
-    return met.withColumn("place", F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("buckets"), "other"))).drop("buckets")
+    return members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(pairs, "doc long, other long, bucket long")
+
+
+def run_counts(texts: DataFrame) -> np.ndarray:
+    """In how many of ``texts`` (doc, text) the runs of each cell are."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, np.int64)
+        for batch in text_slices(batches):
+            for own in word_hashes(batch.column("text")):
+                np.add.at(counts, (labelled_runs(own) % np.uint64(COUNT_CELLS)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts)
+        for start in range(0, len(cells), 1 << 16):
+            part = cells[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"cell": part.astype(np.int32), "n": counts[part]})
+
+    # 50 MB at most, whatever the size of the corpus.
+    found = texts.mapInArrow(counted, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_CELLS, np.uint32)
+    counts[found.column("cell").to_numpy()] = np.minimum(found.column("n").to_numpy(), 2**32 - 1)
+    return counts
+
+
+def rare_runs(texts: DataFrame, similarity: float) -> DataFrame:
+    """run, doc, size and reach: the rarest runs of each of ``texts`` (doc, text), of which documents
+    that are alike enough share one.
+
+    ``size`` is the document's number of runs and ``reach`` how many of them are not rarer than this one.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(run_counts(texts))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in text_slices(batches):
+            found = [(np.zeros(0, np.int64),) * 4]
+            for doc, own in zip(batch.column("doc").to_pylist(), word_hashes(batch.column("text")), strict=True):
+                runs = labelled_runs(own)
+                often = counts[(runs % np.uint64(COUNT_CELLS)).astype(np.int64)]
+                order = np.lexsort((runs, often))
+                reach = len(runs) - np.arange(len(runs))
+                keep = (reach >= similarity * len(runs) - 1e-6) & (often[order] > 1)
+                n = int(keep.sum())
+                found.append((runs[order][keep].view(np.int64), np.full(n, doc), np.full(n, len(runs)), reach[keep]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
+
+    names, types = ["run", "doc", "size", "reach"], [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return texts.mapInArrow(rows, "run long, doc long, size int, reach int")
+
+
+def pairs_between_groups(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """doc and other: all pairs of ``texts`` (doc, text) in different ``groups`` that can be alike enough."""
+    runs = written(rare_runs(texts, similarity).join(groups, "doc"), "rare-runs")
+    between = runs.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("run", "least")
+    runs = written(runs.join(between, "run"), "shared-runs")
+    a, b = runs.where("root > least").alias("a"), runs.alias("b")
+    enough = F.least("a.reach", "b.reach") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.root") > F.col("b.root")) & enough).select("a.doc", F.col("b.doc").alias("other"))
 
 
 def aligned_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -144,6 +234,22 @@ def aligned_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
     return both.select("doc", "other", "text", "other_text").mapInArrow(verified, "doc long, other long")
 
 
+def joined_groups(groups: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``groups`` (doc, root) after joining those that have a pair (doc, other, place) of texts alike enough."""
+    first, last = 1, pairs.agg(F.max("place")).head()[0] or 0
+    while first <= last:
+        # Twice as many pairs of a document each time, if its group and the other's still differ.
+        due = pairs.where(F.col("place").between(first, 2 * first - 1)).join(groups, "doc").join(groups.toDF("other", "other_root"), "other").where("root != other_root")
+        links = written(aligned_links(due.select("doc", "other"), texts, similarity), "links")
+        first *= 2
+        if links.isEmpty():
+            continue
+        joined = components(links.join(groups, "doc").join(groups.toDF("other", "other_root"), "other").select(F.col("root").alias("a"), F.col("other_root").alias("b")))
+        moved = joined.toDF("root", "new_root")
+        groups = written(groups.join(moved, "root", "left").select("doc", F.coalesce("new_root", "root").alias("root")), "groups")
+    return groups
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and group_id, the smallest doc_id in its group, for every row of ``docs`` (doc_id, text).
 
@@ -154,21 +260,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = written(sketches(texts), "sketches")
     equal = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-    pairs = written(candidate_pairs(equal.where("doc IS NOT NULL")), "pairs")
-    nodes = pairs.select("doc").union(pairs.select("other")).distinct()
+    met = written(bucket_pairs(equal.where("doc IS NOT NULL")), "met")
+    pairs = written(_placed(met.where("other IS NOT NULL")), "pairs")
+    crowds = met.where("other IS NULL").select("doc", "bucket")
+    nodes = pairs.select("doc").union(pairs.select("other")).union(crowds.select("doc")).distinct()
     near = written(texts.join(nodes, texts["doc_id"] == nodes["doc"], "left_semi").dropDuplicates(["doc_id"]).toDF("doc", "text"), "near-texts")
-    groups = written(nodes.select("doc", F.col("doc").alias("root")), "groups")
-    first, last = 1, pairs.agg(F.max("place")).head()[0] or 0
-    while first <= last:
-        # Twice as many pairs of a document each time, if its group and the other's still differ.
-        due = pairs.where(F.col("place").between(first, 2 * first - 1)).join(groups, "doc").join(groups.toDF("other", "other_root"), "other").where("root != other_root")
-        links = written(aligned_links(due.select("doc", "other"), near, similarity), "links")
-        first *= 2
-        if links.isEmpty():
-            continue
-        joined = components(links.join(groups, "doc").join(groups.toDF("other", "other_root"), "other").select(F.col("root").alias("a"), F.col("other_root").alias("b")))
-        moved = joined.toDF("root", "new_root")
-        groups = written(groups.join(moved, "root", "left").select("doc", F.coalesce("new_root", "root").alias("root")), "groups")
+    groups = joined_groups(written(nodes.select("doc", F.col("doc").alias("root")), "groups"), pairs, near, similarity)
+    crowds = crowds.join(groups, "doc")
+    mixed = crowds.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
+    apart = written(near.join(crowds.join(mixed, "bucket").select("doc").distinct(), "doc", "left_semi"), "apart")
+    if not apart.isEmpty():
+        groups = joined_groups(groups, written(_placed(pairs_between_groups(apart, groups, similarity)), "pairs"), near, similarity)
     firsts = equal.select("words", "doc").join(groups, "doc", "left").select("words", F.coalesce("root", "doc").alias("group_id"))
     return sketched.select("doc_id", "words").join(firsts, "words").select("doc_id", "group_id")
 

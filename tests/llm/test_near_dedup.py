@@ -48,6 +48,20 @@ def test_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_near_copies_among_strangers_with_the_same_passage(spark):
+    r = random.Random(3)
+    fresh = lambda n: [f"w{r.randrange(10**9)}" for _ in range(n)]
+    passage, texts = fresh(174), []
+    for i in range(1500):
+        words = fresh(26) + passage
+        texts.append(" ".join(words))
+        if i < 300:
+            texts.append(" ".join(fresh(19) + words[19:]))
+    want = {i: i - i % 2 if i < 600 else i for i in range(len(texts))}
+    got = {d.doc_id: d.group_id for d in near_duplicate_groups(documents(spark, texts).repartition(6)).collect()}
+    assert got == want
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "a b"), (5, "a b"), (None, "a b"), (None, "c"), (7, "a  b")], "doc_id long, text string")
     assert near_duplicate_groups(docs.limit(0)).collect() == []
