@@ -1,145 +1,47 @@
 """Byte-level BPE in which every distinct word of the whole corpus is encoded once.
 
-Documents are taken in blocks. A block is laid out as one row for each of its distinct words, with all
-the places where the word stands. The distinct words of all blocks are encoded, their ids are joined
-back to the rows, and the block is put together again by place. Decoding is the same with tokens for
-words and bytes for ids: the rows of a block's tokens are joined with the table of token bytes.
+Documents are taken in blocks. A block numbers its distinct words and keeps the numbers by place. The
+words themselves go to buckets by their hash, packed together, so that all blocks' copies of a word meet
+in one task, which encodes it once. The ids return to the blocks and are laid out by place. However
+common a word is, each block sends it once, so no bucket is much larger than another.
 
-Places take about a byte each. Words that stand in very many blocks are joined by broadcast, so no task
-gets all rows of a common word.
+Decoding looks up each id in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calorflow.llm.components import written
 from calorflow.llm.tokens import default_tokenizer
 from calorflow.llm.trie_bpe import WORDS, spaced_chunks
-from calorflow.llm.words import SLICE_BYTES, spread
+from calorflow.llm.words import spread, text_slices
 from calorflow.tables import read_table
 
-#: A word is common if it has more than one in so many rows of all; so there are fewer common words than this.
-COMMON = 20_000
-#: Characters that a common word has at most.
-COMMON_LENGTH = 64
+#: Bytes of text in a block.
+BLOCK_BYTES = 4 << 20
+#: Documents decoded at once.
+SLICE_ROWS = 1000
 
 
-class Units(NamedTuple):
-    """Text i has the units ``vocab[codes[bounds[i]:bounds[i + 1]]]``."""
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed; first the lowest byte of each, then the next."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
-    codes: np.ndarray
-    bounds: np.ndarray
-    vocab: pa.Array
 
-
-def pack_places(places: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Rising places in groups that begin at ``starts``: the steps between them, seven bits a byte, and
-    where each group's bytes begin."""
-    steps = np.diff(places, prepend=0)
-    steps[starts] = places[starts]
-    sizes = 1 + sum((steps >> 7 * i > 0).astype(np.int64) for i in range(1, 5))
-    ends = np.cumsum(sizes)
-    out = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
-    for i in range(5):
-        longer = np.flatnonzero(sizes > i)
-        out[ends[longer] - sizes[longer] + i] = (steps[longer] >> 7 * i & 127) | np.where(sizes[longer] > i + 1, 128, 0)
-    return out.tobytes(), (ends - sizes)[starts]
-
-
-def unpack_places(packed: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places again, and how many each group has."""
-    ends = np.flatnonzero(packed < 128)
-    begins = np.append(0, ends + 1)[: len(ends)]
-    shifts = 7 * (np.arange(len(packed)) - np.repeat(begins, ends - begins + 1))
-    steps = np.add.reduceat((packed & 127).astype(np.int64) << shifts, begins) if len(packed) else np.zeros(0, np.int64)
-    first = np.searchsorted(begins, starts)
-    total = np.cumsum(steps)
-    counts = np.diff(np.append(first, len(steps)))
-    return total - np.repeat(total[first] - steps[first], counts), counts
-
-
-def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded size, or of one row."""
-    for batch in batches:
-        values = batch.column(column)
-        sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
-        block = np.cumsum(pc.fill_null(sizes, 0).to_numpy().astype(np.int64)) // SLICE_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
-        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
-
-
-def lay_out(df: DataFrame, column: str, units: Callable[[pa.Array], Units], kind: str) -> DataFrame:
-    """block, unit (of type ``kind``), places and rows: a row for each distinct unit of a block, and one
-    without a unit that has the block's other columns and the number of units in each row."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in _slices(batches, column):
-            found = units(batch.column(column))
-            order = np.argsort(found.codes, kind="stable")
-            sizes = np.bincount(found.codes, minlength=len(found.vocab))
-            packed, starts = pack_places(order, np.cumsum(sizes) - sizes)
-            offsets = pa.py_buffer(np.append(starts, len(packed)).astype(np.int32))
-            places = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(packed)])
-            rest = batch.drop_columns([column]).append_column("units", pa.array(np.diff(found.bounds)))
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rest.schema) as stream:
-                stream.write_batch(rest)
-            none = pa.nulls(1)
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(np.full(len(sizes) + 1, block)),
-                "unit": pa.concat_arrays([found.vocab, none.cast(found.vocab.type)]),
-                "places": pa.concat_arrays([places, none.cast(pa.binary())]),
-                "rows": pa.concat_arrays([pa.nulls(len(sizes), pa.binary()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]),
-            })
-            block += 1
-
-    return df.mapInArrow(rows, f"block long, unit {kind}, places binary, rows binary")
-
-
-def put_together(joined: DataFrame, others: DataFrame, name: str, kind: str) -> DataFrame:
-    """The columns of ``others`` and ``name``: for each row, the column ``part`` of its units, one after another."""
-
-    def whole(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        head = block.filter(pc.is_valid(block.column("rows")))
-        rest = pa.ipc.open_stream(head.column("rows")[0].as_buffer()).read_all()
-        block = block.filter(pc.is_valid(block.column("places")))
-        places, parts = (pa.concat_arrays(block.column(c).chunks or [pa.nulls(0, pa.binary())]) for c in ("places", "part"))
-        data, edges = _bytes(places)
-        at, counts = unpack_places(data, edges[:-1])
-        unit = np.empty(len(at), np.int64)
-        unit[at] = np.repeat(np.arange(len(counts)), counts)
-        data, edges = _bytes(parts)
-        sizes = np.diff(edges)[unit]
-        out = data[spread(edges[:-1][unit], sizes)]
-        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(rest.column(rest.num_columns - 1).to_numpy()))]
-        if kind == "binary":
-            column = pa.BinaryArray.from_buffers(pa.binary(), len(rest), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(out)])
-        else:
-            column = pa.ListArray.from_arrays((ends // 4).astype(np.int32), out.view(np.int32))
-        return rest.remove_column(rest.num_columns - 1).append_column(name, column)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
-    return joined.select("block", "places", "part", "rows").groupBy("block").applyInArrow(whole, f"{schema}, {name} {kind}")
-
-
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column and the edges of its values in them."""
-    _, offsets, data = column.buffers()
-    edges = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64) if len(column) else np.zeros(1, np.int64)
-    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -148,28 +50,89 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
-def words_of(texts: pa.Array) -> Units:
-    """The words that a byte-level tokenizer encodes, of each text."""
-    chunks, codes, bounds = spaced_chunks(pc.fill_null(texts, ""))
+def number_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words that a byte-level tokenizer encodes, the most frequent first; the numbers of all
+    texts' words in a row, and where each text's begin and end."""
+    chunks, codes, bounds = spaced_chunks(texts)
     known: dict[str, int] = {}
     cut = [[known.setdefault(w, len(known)) for w in ([c] if c.isascii() and c.removeprefix(" ").isalpha() else WORDS.findall(c))] for c in chunks]
     sizes = np.fromiter(map(len, cut), np.int64, len(cut))
     flat = np.fromiter((w for own in cut for w in own), np.int64, int(sizes.sum()))
     ends = np.append(0, np.cumsum(sizes[codes]))
-    return Units(flat[spread((np.cumsum(sizes) - sizes)[codes], sizes[codes])], ends[bounds], pa.array(list(known), pa.string()))
+    places = flat[spread((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+    order = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    words = list(known)
+    return [words[i] for i in order.tolist()], rank[places], ends[bounds]
 
 
-def encode_words(words: DataFrame, ranks: str) -> DataFrame:
-    """Rows of ``words`` with the column ``part``, the ids of ``unit`` as little-endian 32-bit integers."""
+def _laid_out(docs: DataFrame, buckets: int) -> DataFrame:
+    """For each block, a row of documents, whose key is the block, and a row of words for each bucket,
+    whose key is below 0."""
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for n, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
+            words, places, bounds = number_words(batch.column("text"))
+            spelled = [w.encode() for w in words]
+            block = xxhash.xxh3_64_intdigest(b"".join(spelled), seed=(task << 32) + n) >> 1
+            bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in spelled), np.int64, len(words))
+            out = [(block, block, pack_numbers(bucket), pack_numbers(places), batch.column("doc_id").to_pylist(), np.diff(bounds))]
+            order = np.argsort(bucket, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else []:
+                part = [spelled[i] for i in own.tolist()]
+                out.append((-1 - int(bucket[own[0]]), block, pack_numbers(np.array(list(map(len, part)))), zstandard.compress(b"".join(part)), None, None))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], ["key", "block", "sizes", "data", "doc_ids", "lengths"])
+
+    return docs.mapInArrow(rows, "key long, block long, sizes binary, data binary, doc_ids array<long>, lengths array<int>")
+
+
+def _encoded(laid: DataFrame, ranks: str) -> DataFrame:
+    """The rows of words with ids in place of the words. All rows of a bucket are in one task."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The words are cut already, so each is one piece.
         encoding = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=read_ranks(ranks), special_tokens={})
+        known: dict[bytes, np.ndarray] = {}
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(w), "<i4").tobytes() for w in batch.column("unit").to_pylist()]
-            yield batch.append_column("part", pa.array(ids, pa.binary()))
-
-    return words.mapInArrow(encoded, "unit string, blocks long, part binary")
+            batch = batch.filter(pc.less(batch.column("key"), 0))
+            sizes, data = [], []
+            for lengths, packed in zip(batch.column("sizes").to_pylist(), batch.column("data").to_pylist(), strict=True):
+                ends, text = np.cumsum(unpack_numbers(lengths)).tolist(), zstandard.decompress(packed)
+                words = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+                for w in words:
+                    if w not in known:
+                        known[w] = np.array(encoding.encode_ordinary(w.decode()), np.uint32)
+                ids = [known[w] for w in words]
+                sizes.append(pack_numbers(np.array(list(map(len, ids)))))
+                data.append(pack_numbers(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("key"), pa.array(sizes, pa.binary()), pa.array(data, pa.binary())], ["block", "bucket", "sizes", "data"])
+
+    return laid.mapInArrow(rows, "block long, bucket long, sizes binary, data binary")
+
+
+_NONE = pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+
+
+def _put_together(documents: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of a block's documents, from its row of documents and the ids of its words."""
+    if not len(documents) or documents.column("key")[0].as_py() < 0:
+        return _NONE
+    (block,) = documents.to_pylist()
+    rows = words.sort_by([("bucket", "descending")]).to_pylist()
+    bucket, places = unpack_numbers(block["sizes"]), unpack_numbers(block["data"])
+    none = [np.zeros(0, np.int64)]
+    sizes = np.concatenate([unpack_numbers(r["sizes"]) for r in rows] or none)
+    ids = np.concatenate([unpack_numbers(r["data"]) for r in rows] or none).astype(np.int32)
+    # Words came by bucket, and in a bucket by number.
+    order = np.argsort(bucket, kind="stable")
+    starts, counts = np.empty_like(bucket), np.empty_like(bucket)
+    starts[order], counts[order] = np.cumsum(sizes) - sizes, sizes
+    ends = np.append(0, np.cumsum(counts[places]))[np.append(0, np.cumsum(block["lengths"], dtype=np.int64))]
+    lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids[spread(starts[places], counts[places])])
+    return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": lists})
 
 
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
@@ -177,35 +140,40 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     ``ranks`` is a rank file of a byte-level BPE. Strings of special tokens are ordinary text. A null or
     empty text has no ids. Repeated rows stay, an empty table gives no rows, and other columns are not
-    read.
+    read. There are as many buckets as Spark has shuffle partitions; a task keeps the ids of the distinct
+    words in its buckets. Blocks are cut in the order of the rows, so ``docs`` should be read from files:
+    a task that runs again after a lost executor must find the same rows.
     """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    laid = written(lay_out(docs, "text", words_of, "string"), "words-by-place")
-    words = laid.where("unit IS NOT NULL").groupBy("unit").agg(F.count("*").alias("blocks"))
-    words = written(encode_words(words, ranks), "encoded-words")
-    common = words.where((F.col("blocks") > laid.count() / COMMON) & (F.length("unit") <= COMMON_LENGTH)).select("unit", "part")
-    often = laid.join(F.broadcast(common), "unit")
-    seldom = laid.join(F.broadcast(common.select("unit")), "unit", "left_anti").join(words.select("unit", "part"), "unit", "left")
-    return put_together(often.unionByName(seldom), docs.select("doc_id"), "ids", "array<int>")
+    # One shuffle takes words to their buckets and documents to where their ids will come.
+    laid = _laid_out(docs, buckets).repartition(buckets, "key")
+    return laid.groupBy("key").cogroup(_encoded(laid, ranks).groupBy("block")).applyInArrow(_put_together, "doc_id long, ids array<int>")
 
 
-def tokens_of(ids: pa.Array) -> Units:
-    """The distinct tokens of lists of ids."""
-    coded = ids.flatten().dictionary_encode()
-    bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy().astype(np.int64)))
-    return Units(coded.indices.to_numpy().astype(np.int64), bounds, coded.dictionary)
-
-
-def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
-    """All columns of ``encoded`` but ``ids``, and ``decoded``, the bytes that the ids stand for.
+def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
+    """All columns of ``encoded`` but ``ids``, and ``decoded``, the bytes that this array of ids stands for.
 
     Null ids count as none, and ids that are not in the rank file as nothing. A column that is already
     named ``decoded`` is replaced.
     """
     encoded = encoded.drop("decoded")
-    table = encoded.sparkSession.createDataFrame(pa.table({"unit": pa.array(list((r := read_ranks(ranks)).values()), pa.int32()), "part": pa.array(list(r), pa.binary())}))
-    laid = lay_out(encoded, ids, tokens_of, "int")
-    return put_together(laid.join(F.broadcast(table), "unit", "left"), encoded.drop(ids), "decoded", "binary")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = {i: b for b, i in read_ranks(ranks).items()}
+        table = pa.array([token.get(i, b"") for i in range(max(token) + 2)], pa.binary())
+        for whole in batches:
+            for start in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
+                ids = batch.column("ids")
+                flat = ids.flatten().fill_null(-1).to_numpy()
+                parts = table.take(pa.array(np.where((flat < 0) | (flat >= len(table)), len(table) - 1, flat)))
+                ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64))
+                decoded = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), parts), b"")
+                yield batch.drop_columns(["ids"]).append_column("decoded", decoded)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.drop("ids").schema)
+    return encoded.mapInArrow(rows, f"{schema}, decoded binary")
 
 
 def spelled(ids: Column) -> Column:
