@@ -1,9 +1,8 @@
 """Keyed 15 s series: snapping, densifying, local time and row-level repairs.
 
-A *long* series has one row per (key…, ts, value); the usual key is (site, signal). All
-window operators partition by the series key and order by time, so the work spreads over
-every (site, signal) pair and no series is pulled to the driver. Bounded operators only
-ever look a fixed number of rows ahead or behind.
+A *long* series has one row per (key…, ts, value); the usual key is (site, signal). Window
+operators work on chunks of a series (:mod:`calorflow.operators.chunks`), so a long history
+is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from calorflow.functions.timecols import (
     snap_slot,
     to_local,
 )
+from calorflow.operators.chunks import nearest_values, neighbours, overlapping, own_rows, running_maximum
 
 SERIES_KEYS = ("site", "signal")
 
@@ -199,13 +199,11 @@ def missing_profile(dense: DataFrame) -> DataFrame:
 
 
 def null_streaks(dense: DataFrame, threshold: int = 5, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
-    """Maximal runs of consecutive NULLs per series (gaps and islands: the running count of
-    non-null values is constant along a NULL run)."""
-    w = _w(keys, ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Maximal runs of consecutive NULLs per series: the last value before a run tells it from others."""
     runs = (
-        dense.withColumn("island", F.count("value").over(w))
+        neighbours(dense, keys, ts, F.lit(0))
         .where(F.col("value").isNull())
-        .groupBy(*keys, "island")
+        .groupBy(*keys, F.col("_prev.rn").alias("island"))
         .agg(F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("length"))
     )
     return runs.select(*keys, "run_start", "run_end", "length", (F.col("length") >= threshold).alias("long"))
@@ -214,44 +212,35 @@ def null_streaks(dense: DataFrame, threshold: int = 5, keys: Sequence[str] = SER
 # ---------------------------------------------------------------- gap filling
 
 
-def _neighbours(df: DataFrame, keys: Sequence[str], ts: str, x: Column) -> DataFrame:
-    """Attach position ``_rn`` and the previous / next non-null (value, position, x).
-
-    Previous comes from an ascending running ``last(ignorenulls)``, next from the same
-    over a descending order; both windows share one partitioning, so one shuffle.
-    """
-    asc = _w(keys, ts)
-    desc = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    run_asc = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_desc = desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_rn", F.row_number().over(asc)).withColumn("_x", x)
-    anchor = F.when(F.col("value").isNotNull(), F.struct(F.col("value").alias("v"), F.col("_rn").alias("rn"), F.col("_x").alias("x")))
-    return df.withColumn("_prev", F.last(anchor, ignorenulls=True).over(run_asc)).withColumn(
-        "_next", F.last(anchor, ignorenulls=True).over(run_desc)
-    )
+_HELPERS = ("_rn", "_x", "_prev", "_next")
 
 
 def _linear(prev_pos: Column, prev_v: Column, next_pos: Column, next_v: Column, pos: Column) -> Column:
     return prev_v + (next_v - prev_v) * (pos - prev_pos) / (next_pos - prev_pos)
 
 
-def interpolate_gaps(series: DataFrame, limit: int = 20, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
+def fill_short_gaps(
+    series: DataFrame, gap: int = 20, head: int = 20, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc", step: int = SLOT_SECONDS
+) -> DataFrame:
+    """:func:`interpolate_gaps` and then :func:`backfill_head`, in one pass over a dense series with a row
+    every ``step`` seconds."""
+    part = [*keys, "_chunk"]
+    df = nearest_values(overlapping(series, ts, (max(gap, head) + 1) * step), part, ts, F.lit(0))
+    interior = F.when(F.col("_next.rn") - F.col("_prev.rn") - 1 <= gap, _linear(F.col("_prev.rn"), F.col("_prev.v"), F.col("_next.rn"), F.col("_next.v"), F.col("_rn")))
+    # Only at the head of the series is a chunk not preceded by as many rows.
+    first = F.when((F.col("_rn") <= head) & (F.col("_next.rn") <= head), F.col("_next.v"))
+    return own_rows(df.withColumn("value", F.coalesce("value", interior, first)).drop(*_HELPERS))
+
+
+def interpolate_gaps(series: DataFrame, limit: int = 20, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc", step: int = SLOT_SECONDS) -> DataFrame:
     """Fill interior NULL runs of at most ``limit`` rows linearly by position; longer runs
     and the edges stay NULL. Non-null values never change."""
-    df = _neighbours(series, keys, ts, F.lit(0))
-    gap = F.col("_next.rn") - F.col("_prev.rn") - 1
-    filled = F.when(
-        F.col("value").isNull() & F.col("_prev").isNotNull() & F.col("_next").isNotNull() & (gap <= limit),
-        _linear(F.col("_prev.rn"), F.col("_prev.v"), F.col("_next.rn"), F.col("_next.v"), F.col("_rn")),
-    )
-    return df.withColumn("value", F.coalesce(F.col("value"), filled)).drop("_rn", "_x", "_prev", "_next")
+    return fill_short_gaps(series, limit, 0, keys, ts, step)
 
 
-def backfill_head(series: DataFrame, n: int = 20, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
+def backfill_head(series: DataFrame, n: int = 20, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc", step: int = SLOT_SECONDS) -> DataFrame:
     """NULLs among the first ``n`` rows take the next non-null value if it is also there."""
-    df = _neighbours(series, keys, ts, F.lit(0))
-    fill = F.when((F.col("_rn") <= n) & (F.col("_next.rn") <= n), F.col("_next.v"))
-    return df.withColumn("value", F.coalesce(F.col("value"), fill)).drop("_rn", "_x", "_prev", "_next")
+    return fill_short_gaps(series, 0, n, keys, ts, step)
 
 
 def interpolate_time(
@@ -260,24 +249,24 @@ def interpolate_time(
     """Time-weighted fill: interior NULLs on the line in time between their neighbours,
     trailing NULLs hold the last value, leading NULLs stay. ``limit`` fills only the first
     N NULLs of each gap."""
-    df = _neighbours(series, keys, ts, F.unix_micros(F.col(ts)).cast("double"))
+    df = neighbours(series, keys, ts, F.unix_micros(F.col(ts)).cast("double"))
     interior = _linear(F.col("_prev.x"), F.col("_prev.v"), F.col("_next.x"), F.col("_next.v"), F.col("_x"))
     fill = F.when(F.col("_prev").isNotNull(), F.coalesce(F.when(F.col("_next").isNotNull(), interior), F.col("_prev.v")))
     if limit is not None:
         fill = F.when(F.col("_rn") - F.col("_prev.rn") <= limit, fill)
-    return df.withColumn("value", F.coalesce(F.col("value"), fill)).drop("_rn", "_x", "_prev", "_next")
+    return df.withColumn("value", F.coalesce(F.col("value"), fill)).drop(*_HELPERS)
 
 
 def fill_all_gaps(series: DataFrame, keys: Sequence[str] = ("site",), ts: str = "minute") -> DataFrame:
     """Fill every NULL: interior runs linearly by position, edges from the nearest value."""
-    df = _neighbours(series, keys, ts, F.lit(0))
+    df = neighbours(series, keys, ts, F.lit(0))
     interior = _linear(F.col("_prev.rn"), F.col("_prev.v"), F.col("_next.rn"), F.col("_next.v"), F.col("_rn"))
     fill = F.coalesce(
         F.when(F.col("_prev").isNotNull() & F.col("_next").isNotNull(), interior),
         F.col("_next.v"),
         F.col("_prev.v"),
     )
-    return df.withColumn("value", F.coalesce(F.col("value"), fill)).drop("_rn", "_x", "_prev", "_next")
+    return df.withColumn("value", F.coalesce(F.col("value"), fill)).drop(*_HELPERS)
 
 
 # ---------------------------------------------------------------- masks and row filters
@@ -335,20 +324,19 @@ def drop_implausible_rows(dense: DataFrame, floors: dict | None = None, ceilings
 def counter_repair(counters: DataFrame, reset_on_null: bool = True, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
     """Non-decreasing counters: a value below the running maximum of earlier values since
     the last NULL becomes NULL; then NULLs are filled in time (interpolate_time)."""
-    run = _w(keys, ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = counters.withColumn("_seg", F.count_if(F.col("value").isNull()).over(run) if reset_on_null else F.lit(0))
-    seg = Window.partitionBy(*keys, "_seg").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_max", F.max("value").over(seg))
-    df = df.withColumn("value", F.when(~(F.col("value") < F.col("_max")) | F.col("_max").isNull(), F.col("value"))).drop(
-        "_seg", "_max"
-    )
-    return interpolate_time(df, None, keys, ts)
+    return interpolate_time(_rising(counters, reset_on_null, keys, ts), None, keys, ts)
+
+
+def _rising(counters: DataFrame, reset_on_null: bool, keys: Sequence[str], ts: str) -> DataFrame:
+    """Counters without the values below an earlier one."""
+    df = running_maximum(counters, keys, ts, reset_on_null)
+    return df.withColumn("value", F.when(F.coalesce(F.col("value") >= F.col("_max"), F.lit(True)), F.col("value"))).drop("_max")
 
 
 def counter_combine(repaired: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts_utc") -> DataFrame:
     """Counter reading used downstream: edges take the first / last valid value; a series
     with no value is 0 throughout. The signal gets the ``_actual`` suffix."""
-    df = _neighbours(repaired, keys, ts, F.lit(0))
+    df = neighbours(repaired, keys, ts, F.lit(0))
     lead_in = F.col("_prev").isNull()
     trail = F.col("_next").isNull()
     none = lead_in & trail
@@ -358,7 +346,7 @@ def counter_combine(repaired: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts:
         F.when(lead_in, F.col("_next.v")),
         F.when(trail, F.col("_prev.v")),
     )
-    out = df.withColumn("value", value).drop("_rn", "_x", "_prev", "_next")
+    out = df.withColumn("value", value).drop(*_HELPERS)
     if "signal" in keys:
         out = out.withColumn("signal", F.concat(F.col("signal"), F.lit("_actual")))
     return out
@@ -367,11 +355,10 @@ def counter_combine(repaired: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts:
 def counter_delta(minutes: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "minute") -> DataFrame:
     """Forward increment of the carried-forward counter; the last minute, and minutes where
     either side is NULL, give 0. The signal gets the ``_diff`` suffix."""
-    w = _w(keys, ts)
-    carried = F.last("value", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = minutes.withColumn("_x", carried)
-    delta = F.coalesce(F.lead("_x").over(w) - F.col("_x"), F.lit(0.0))
-    out = df.withColumn("delta", delta).drop("_x", "value")
+    df = neighbours(minutes, keys, ts, F.lit(0), strictly=True)
+    # Without a value in the next row the carried-forward counter stands still.
+    delta = F.when(F.col("_next.rn") == F.col("_rn") + 1, F.col("_next.v") - F.col("_prev.v"))
+    out = df.withColumn("delta", F.coalesce(delta, F.lit(0.0))).drop("value", *_HELPERS)
     if "signal" in keys:
         out = out.withColumn("signal", F.concat(F.col("signal"), F.lit("_diff")))
     return out
@@ -405,13 +392,16 @@ def counters_only(series: DataFrame) -> DataFrame:
 def repaired_gauges(dense: DataFrame, gap: int = 20, head: int = 20) -> DataFrame:
     """The gauges of a dense series: short gaps and the head filled, implausible inlet gas blanked."""
     gauges = dense.where(is_interpolable_gauge(F.col("signal")))
-    return range_mask(backfill_head(interpolate_gaps(gauges, gap), head))
+    return range_mask(fill_short_gaps(gauges, gap, head))
 
 
 def repaired_counters(dense: DataFrame) -> DataFrame:
-    """The counters of a dense series, non-decreasing and without gaps, under their own names."""
-    counters = counter_combine(counter_repair(dense.where(is_counter(F.col("signal")))))
-    return counters.withColumn("signal", F.regexp_replace("signal", "_actual$", ""))
+    """The counters of a dense series, non-decreasing and without gaps, under their own names: the same as
+    :func:`counter_combine` of :func:`counter_repair`."""
+    df = _rising(dense.where(is_counter(F.col("signal"))), True, SERIES_KEYS, "ts_utc")
+    df = neighbours(df, SERIES_KEYS, "ts_utc", F.unix_micros(F.col("ts_utc")).cast("double"))
+    interior = _linear(F.col("_prev.x"), F.col("_prev.v"), F.col("_next.x"), F.col("_next.v"), F.col("_x"))
+    return df.withColumn("value", F.coalesce("value", interior, "_prev.v", "_next.v", F.lit(0.0))).drop(*_HELPERS)
 
 
 def repair_counts(logged: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def interpolate_gaps(spark: SparkSession, folder: str, limit: int = 20) -> DataF
 
 
 def backfill_head(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    return series.backfill_head(interpolate_gaps(spark, folder), n)
+    return series.fill_short_gaps(_gauges(spark, folder), 20, n)
 
 
 def interpolate_time(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
@@ -188,7 +188,8 @@ def counter_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counter_combine(spark: SparkSession, folder: str) -> DataFrame:
-    return series.counter_combine(counter_repair(spark, folder))
+    counters = series.repaired_counters(telemetry.dense(spark, folder))
+    return counters.withColumn("signal", F.concat("signal", F.lit("_actual")))
 
 
 def counter_delta(spark: SparkSession, folder: str) -> DataFrame:
