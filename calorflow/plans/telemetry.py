@@ -109,13 +109,18 @@ def snapped(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> Data
     return series.snap_to_grid(arrivals(spark, folder, period))
 
 
+def log_days(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """site and log_date of all that has landed, also outside the period."""
+    stored = logger.logger_scan(logger_files(spark, folder, period.feed)).where("accepted") if period.store is None else read_store(spark, period.store)
+    return stored.select("site", "log_date")
+
+
 def densified(spark: SparkSession, folder: str, slots: DataFrame, period: Period = ALL_TIME, with_presence: bool = False) -> DataFrame:
     """The dense series of ``slots``, which are staged first: the grid needs them twice, and logs
     should be parsed once."""
     reach = None
     if period.start is not None or period.end is not None:
-        stored = logger.logger_scan(logger_files(spark, folder, period.feed)).where("accepted") if period.store is None else read_store(spark, period.store)
-        reach = period.reach(stored.select("site", "log_date"))
+        reach = period.reach(log_days(spark, folder, period))
     return series.densify_grid(stage(slots, "slots"), with_presence=with_presence, reach=reach)
 
 
