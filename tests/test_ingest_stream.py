@@ -120,4 +120,18 @@ def test_a_very_late_file_still_changes_its_minute(spark, tmp_path):
     assert land("a.txt", T0, 1.0, T0) == {T0: 1.0}
     assert land("b.txt", later, 5.0, later) == {T0: 1.0, later: 5.0}
     assert land("c.txt", T0 + dt.timedelta(seconds=15), 2.0, later) == {T0: 1.5, later: 5.0}
-    assert [r.minute for r in logger_stream.final_minutes(spark, out).collect()] == [T0]
+    assert [tuple(r)[2:] for r in logger_stream.final_minutes(spark, out).collect()] == [(T0, 1.5)]
+    # The minute was appended once when it became final, and once more for the late file.
+    appended = [spark.read.parquet(os.path.join(out, part)).select("minute", "value", "batch_id").collect() for part in ("final", "late")]
+    assert [list(map(tuple, rows)) for rows in appended] == [[(T0, 1.0, 1)], [(T0, 1.5, 2)]]
+
+
+def test_files_in_any_batches_give_the_same_minutes(spark, data_root, tmp_path):
+    rows = _files(spark, data_root).orderBy("received_at").collect()
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for part in (rows[:4], rows[6:], rows[4:6]):
+        files_df(spark, [(r.site, r.file_name, r.received_at, r.body) for r in part]).write.mode("append").parquet(landing)
+        logger_stream.stream_minute_rollup(logger_stream.logger_file_stream(spark, landing), out, checkpoint, "2 hours")
+    assert logger_stream.final_minutes(spark, out).count() > 0
+    batch = rollups.minute_rollup(series.snap_to_grid(logger.readings_with_arrival(_files(spark, data_root))))
+    _same(logger_stream.latest_minutes(spark, out), batch)
