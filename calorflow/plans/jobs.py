@@ -137,13 +137,9 @@ def densify_grid(spark: SparkSession, folder: str, snapshot: str | None = None)
     return telemetry.audit_snapshot(telemetry.dense(spark, folder), snapshot).drop("day")
 
 
-def _calibrated_slots(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.calibration_rules(telemetry.snapped(spark, folder), read_table(spark, folder, "calibration"))
-
-
 def audit_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The series in current units, but with all gaps and outliers, as kept in the folder ``path``."""
-    dense = telemetry.densified(spark, folder, _calibrated_slots(spark, folder))
+    dense = series.densify_grid(telemetry.calibrated_slots(spark, folder))
     return telemetry.audit_snapshot(dense, path).select("site", "day", "ts_utc", "signal", "value")
 
 
@@ -266,7 +262,7 @@ def delta_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calibration_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return _calibrated_slots(spark, folder)
+    return telemetry.calibrated_slots(spark, folder)
 
 
 def device_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,7 +495,7 @@ def calculated_report(spark: SparkSession, folder: str) -> DataFrame:
 def heat_pump_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered heat and COP of each site and day beside the manufacturer's rating, from repaired minutes."""
     w = Weather.read(spark, folder)
-    slots = telemetry.stage(_calibrated_slots(spark, folder), "slots")
+    slots = telemetry.stage(telemetry.calibrated_slots(spark, folder), "calibrated")
     gauges = series.densify_grid(slots).where(is_interpolable_gauge(F.col("signal")))
     minutes = rollups.minute_rollup(series.interpolate_gaps(gauges))
     minutes = telemetry.stage(outliers.outlier_repair(minutes, _bounds(spark, folder)), "minutes")
@@ -591,6 +587,12 @@ def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_
     return weekly.weekly_energy_report(spark, folder, start_date, end_date, store)
 
 
+def weekly_site_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from calorflow.plans import weekly
+
+    return weekly.weekly_site_summary(spark, folder)
+
+
 def weekly_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     from calorflow.plans import weekly
 

@@ -115,17 +115,20 @@ def log_days(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> Dat
     return stored.select("site", "log_date")
 
 
-def densified(spark: SparkSession, folder: str, slots: DataFrame, period: Period = ALL_TIME, with_presence: bool = False) -> DataFrame:
-    """The dense series of ``slots``, which are staged first: the grid needs them twice, and logs
-    should be parsed once."""
-    reach = None
-    if period.start is not None or period.end is not None:
-        reach = period.reach(log_days(spark, folder, period))
-    return series.densify_grid(stage(slots, "slots"), with_presence=with_presence, reach=reach)
+def grid_reach(spark: SparkSession, folder: str, period: Period) -> DataFrame | None:
+    """How far the grids of sites go beyond their readings in a period, see :meth:`Period.reach`."""
+    return None if period.start is None and period.end is None else period.reach(log_days(spark, folder, period))
 
 
 def dense(spark: SparkSession, folder: str, with_presence: bool = False, period: Period = ALL_TIME) -> DataFrame:
-    return densified(spark, folder, snapped(spark, folder, period), period, with_presence)
+    """The dense series. Its slots are staged first: the grid needs them twice, and logs should be
+    parsed once."""
+    return series.densify_grid(stage(snapped(spark, folder, period), "slots"), with_presence=with_presence, reach=grid_reach(spark, folder, period))
+
+
+def calibrated_slots(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """Slots in current units; staged before the rules are matched with the names of their signals."""
+    return enrich.calibration_rules(stage(snapped(spark, folder, period), "slots"), read_table(spark, folder, "calibration"))
 
 
 def audit_snapshot(dense: DataFrame, path: str | None = None) -> DataFrame:

@@ -4,13 +4,13 @@ energy balances per site and complete ISO week.
 The chain, in the order that defines the numbers:
 
 1. snap readings to the 15 s grid, apply calibration rules, densify per site;
-2. fill short gauge gaps and the series head, mask implausible inlet gas values,
-   substitute soil temperature for inlet gas temperature where a site uses it, make
-   counters non-decreasing and extend them to the edges, blank slots with nothing logged;
-3. roll up to minutes, despike and gap-fill air temperature, repair outlier runs;
-4. pivot to one wide row per (site, minute) with water meters named by role, repair the
-   weather from the site's station, derive absolute pressure, heat flows, rated COP,
-   gas enthalpy and heat demand, burner heat and efficiencies;
+2. fill short gauge gaps and the series head, make counters non-decreasing and extend them to the
+   edges, blank slots with nothing logged, substitute soil temperature for inlet gas temperature
+   where a site uses it, mask implausible inlet gas values;
+3. roll up to minutes and repair outlier runs;
+4. pivot to one wide row per (site, minute) with water meters named by role, derive absolute
+   pressure, heat flows, gas enthalpy and heat demand, burner heat and efficiencies; for the
+   report columns, repair the weather from the site's station, despike air temperature and rate COP;
 5. roll up to hours with the NULL-run guard and gating, and total days and weeks.
 
 The dense 15 s series is kept as logged, as a snapshot for audits. It and the minute balance are
@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorflow.functions import registers
-from calorflow.functions.signals import AIR_TEMP, GAS_IN_TEMP, is_counter
-from calorflow.functions.timecols import minute_of, to_local
+from calorflow.functions.signals import GAS_IN_TEMP, is_counter, is_interpolable_gauge
+from calorflow.functions.timecols import hour_of, minute_of, to_local
 from calorflow.operators import despike as despiking
 from calorflow.operators import energy, enrich, outliers, reporting, rollups, series
 from calorflow.plans import telemetry
@@ -45,8 +45,8 @@ BALANCE_METRICS = ["ov_kw", "hp_kw", "power_w", "gas_heat_kjs", "burner_kw", "bo
 def calibrated_dense(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Calibrated 15 s series of a period with the flag ``present``, kept before anything is filled."""
     ensure_utc(spark)
-    slots = enrich.calibration_rules(telemetry.snapped(spark, folder, period), read_table(spark, folder, "calibration"))
-    return telemetry.audit_snapshot(telemetry.densified(spark, folder, slots, period, with_presence=True)).drop("day")
+    slots = telemetry.calibrated_slots(spark, folder, period)
+    return telemetry.audit_snapshot(series.densify_grid(slots, with_presence=True, reach=telemetry.grid_reach(spark, folder, period))).drop("day")
 
 
 def missing_minutes(dense: DataFrame) -> DataFrame:
@@ -58,16 +58,16 @@ def missing_minutes(dense: DataFrame) -> DataFrame:
 
 def repaired_dense(dense: DataFrame, w: Weather) -> DataFrame:
     """Repaired 15 s series (long), NULL in slots with nothing logged."""
-    kept = series.drop_empty_rows(dense).select("site", "ts_utc", F.lit(True).alias("_kept"))
+    gauge, counter = is_interpolable_gauge(F.col("signal")), is_counter(F.col("signal"))
+    filled = series.fill_short_gaps(dense.where(gauge)).unionByName(series.repaired_counters(dense))
+    kept = series.drop_empty_rows(filled.unionByName(dense.where(~gauge & ~counter))).select("site", "ts_utc", F.lit(True).alias("_kept"))
+    filled = blank_outages(filled, kept)
 
-    gauges = series.repaired_gauges(dense.select("site", "signal", "ts_utc", "value"))
-    tgas = gauges.where(F.col("signal") == GAS_IN_TEMP).select("site", "ts_utc", "value")
+    tgas = filled.where(F.col("signal") == GAS_IN_TEMP).select("site", "ts_utc", "value")
     soil = enrich.soil_to_site(tgas.select("site", "ts_utc"), w.sites, w.soil)
+    # An outage stays one at sites that take the soil temperature.
     tgas = enrich.substitute_signal(tgas, w.sites, soil).select("site", F.lit(GAS_IN_TEMP).alias("signal"), "ts_utc", "value")
-    gauges = gauges.where(F.col("signal") != GAS_IN_TEMP).unionByName(tgas)
-
-    counters = series.repaired_counters(dense.select("site", "signal", "ts_utc", "value"))
-    return blank_outages(gauges.unionByName(counters), kept)
+    return series.range_mask(filled.where(F.col("signal") != GAS_IN_TEMP).unionByName(blank_outages(tgas, kept)))
 
 
 def blank_outages(dense: DataFrame, kept: DataFrame) -> DataFrame:
@@ -78,17 +78,20 @@ def blank_outages(dense: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def repaired_minutes(dense: DataFrame, w: Weather, bounds: DataFrame) -> DataFrame:
-    """Minute rollup of the repaired series with despiked air temperature and outlier
-    runs repaired against the signal bounds."""
+    """Minute rollup of the repaired series with outlier runs repaired against the signal bounds."""
     minutes = stage(rollups.minute_rollup(repaired_dense(dense, w)), "rollup")
-    air = minutes.where(F.col("signal") == AIR_TEMP).select("site", "minute", "value")
-    air = series.fill_all_gaps(despiking.despike(air), keys=("site",), ts="minute").select(
-        "site", F.lit(AIR_TEMP).alias("signal"), "minute", "value"
-    )
-    minutes = minutes.where(F.col("signal") != AIR_TEMP).unionByName(air)
     gauges = minutes.where(~is_counter(F.col("signal")))
-    counters = minutes.where(is_counter(F.col("signal")))
-    return outliers.outlier_repair(gauges, bounds).unionByName(counters)
+    return outliers.outlier_repair(gauges, bounds).unionByName(minutes.where(is_counter(F.col("signal"))))
+
+
+def reported_weather(local: DataFrame, station: DataFrame) -> DataFrame:
+    """The weather of each minute as reported: taken from the station in hours in which the site's air
+    temperature is missing or far off (``station_weather``), and despiked and without gaps."""
+    hourly_air = energy.hourly(local.select("site", "minute", "air_temp"), guarded_means=["air_temp"])
+    weather = enrich.weather_override(local, hourly_air.select("site", "hour", F.col("air_temp").alias("value")), station)
+    weather = stage(weather.withColumnRenamed("replaced", "station_weather"), "weather")
+    air = series.fill_all_gaps(despiking.despike(weather.select("site", "minute", F.col("air_temp").alias("value"))), keys=("site",), ts="minute")
+    return weather.drop("air_temp").join(air.withColumnRenamed("value", "air_temp"), ["site", "minute"])
 
 
 def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
@@ -102,12 +105,8 @@ def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME)
 
     local = telemetry.local_weather(wide)
     station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)
-    air = local.select("site", "minute", "air_temp")
-    hourly_air = energy.hourly(air, guarded_means=["air_temp"]).select("site", "hour", F.col("air_temp").alias("value"))
-    weather = enrich.weather_override(local, hourly_air, station).drop("replaced")
-    wide = wide.drop("air_temp", "air_pressure", "humidity").join(weather, ["site", "minute"], "left")
-
     pabs = enrich.absolute_pressure(wide.select("site", "minute", "gas_in_pressure", "air_pressure"), station)
+    wide = wide.drop("air_temp", "air_pressure", "humidity").join(reported_weather(local, station), ["site", "minute"], "left")
     wide = wide.join(pabs, ["site", "minute"], "left")
     grid = energy.EnthalpyGrid(read_table(spark, folder, "enthalpy_grid"))
     h_in = stage(energy.bilinear_lookup(wide.select("site", "minute", "gas_in_temp", "pgas_abs"), grid), "enthalpy")
@@ -118,6 +117,9 @@ def minute_balance(spark: SparkSession, folder: str, period: Period = ALL_TIME)
     for more in (energy.stream_columns(streams, demand), h_in.withColumnRenamed("enthalpy", "h_in"), missing_minutes(dense)):
         balance = balance.join(more, ["site", "minute"], "left")
 
+    # Without any stream's heat the heat taken up is unknown, not none.
+    heat = F.coalesce(*[f"stream{n}_heat_kjs" for n in (1, 2, 3)])
+    balance = balance.withColumn("gas_heat_kjs", F.when(heat.isNotNull(), F.col("gas_heat_kjs")))
     out = energy.with_site_totals(energy.with_weighted_cop(balance, sites), sites).where(period.covers(F.col("minute")))
     gas_l_h = (F.col("gas_delta") * F.lit(60000.0)).alias("gas_l_h")
     return stage(out.select("*", gas_l_h), "minute-balance")
@@ -139,7 +141,61 @@ def weekly_energy_report(spark: SparkSession, folder: str, start_date=None, end_
     hourly = hourly_balance(minute_balance(spark, folder, Period(start_date, end_date, store, feed)))
     weeks = reporting.complete_weeks(hourly.select("site", "hour"))
     totals = reporting.period_totals(metric_hours(hourly), weeks)
-    return totals.withColumnRenamed("signal", "metric").drop("kind")
+    return totals.select("site", "iso_year", "iso_week", "day", F.col("signal").alias("metric"), "total", F.col("valid_hours").alias("hours"))
+
+
+SUMMED = {"boiler_kwh": "ov_kw", "pump_kwh": "hp_kw", "gas_heat_kwh": "gas_heat_kjs", "burner_kwh": "burner_kw", "power_kwh": "power_w"}
+
+
+def site_weeks(minutes: DataFrame) -> DataFrame:
+    """Heat, gas and electricity of each site and complete ISO week, with COP and efficiencies in %.
+
+    All figures are sums over the same hours: valid ones in which every one of them is known. ``hours``
+    counts these, ``station_hours`` the hours of the week whose weather comes from the station.
+    """
+    hourly = stage(hourly_balance(minutes), "hours")
+    weeks = reporting.complete_weeks(hourly.select("site", "hour"))
+    replaced = minutes.groupBy("site", hour_of(F.col("minute")).alias("hour")).agg(F.bool_or("station_weather").alias("replaced"))
+    local = to_local(F.col("hour"))
+    rows = hourly.join(replaced, ["site", "hour"], "left").select("*", reporting.iso_year(local).alias("iso_year"), reporting.iso_week(local).alias("iso_week"))
+    known = F.col("valid")
+    for column in SUMMED.values():
+        known = known & F.col(column).isNotNull()
+    total = lambda column: F.coalesce(F.sum(F.when(known, F.col(column))), F.lit(0.0))
+    sums = rows.join(weeks.select("site", "iso_year", "iso_week"), ["site", "iso_year", "iso_week"], "left_semi").groupBy("site", "iso_year", "iso_week").agg(
+        F.count_if(known).alias("hours"), *[total(c).alias(name) for name, c in SUMMED.items()], F.count_if("replaced").alias("station_hours")
+    )
+    sums = sums.withColumn("power_kwh", F.col("power_kwh") / 1000)
+    used = F.col("burner_kwh") + F.col("power_kwh")
+    return sums.select(
+        "site", "iso_year", "iso_week", "hours", *SUMMED,
+        F.try_divide("pump_kwh", "power_kwh").alias("cop"),
+        F.try_divide(100 * F.col("boiler_kwh"), F.col("burner_kwh")).alias("boiler_eff"),
+        F.try_divide(100 * (F.col("boiler_kwh") + F.col("pump_kwh")), used).alias("water_eff"),
+        F.try_divide(100 * F.col("gas_heat_kwh"), used).alias("total_eff"),
+        "station_hours",
+    )
+
+
+def week_text(weeks: DataFrame) -> DataFrame:
+    """One report text for each site and week of :func:`site_weeks`."""
+    figure = lambda name, label, unit: F.concat(F.lit(f"{label}: "), F.coalesce(F.format_number(name, 1), F.lit("unknown")), F.lit(f" {unit}".rstrip()))
+    text = F.concat_ws(
+        "\n",
+        F.format_string("%s, week %d of %d (%d hours)", "site", "iso_week", "iso_year", "hours"),
+        figure("boiler_kwh", "Heat from the boiler", "kWh"), figure("pump_kwh", "Heat from the heat pump", "kWh"), figure("gas_heat_kwh", "Heat taken up by the gas", "kWh"),
+        figure("burner_kwh", "Gas burnt", "kWh"), figure("power_kwh", "Electricity used", "kWh"),
+        figure("cop", "COP", ""), figure("boiler_eff", "Boiler efficiency", "%"), figure("water_eff", "Efficiency up to the water", "%"), figure("total_eff", "Efficiency up to the gas", "%"),
+        F.when(F.col("station_hours") > 0, F.format_string("Weather of %d hours is that of the weather station.", "station_hours")),
+    )
+    return weeks.select("site", "iso_year", "iso_week", text.alias("text"))
+
+
+def weekly_site_summary(spark: SparkSession, folder: str, out: str | None = None, feed: Feed = WEEKLY_FEED) -> DataFrame:
+    """:func:`site_weeks` of all weeks delivered; their report texts are written to the folder ``out``."""
+    weeks = stage(site_weeks(minute_balance(spark, folder, Period(feed=feed))), "site-weeks")
+    week_text(weeks).write.mode("overwrite").parquet(os.path.join(out or scratch_dir(spark, "week-texts"), "texts"))
+    return weeks
 
 
 def whole_weeks(start: Column, end: Column) -> Column:
