@@ -9,6 +9,7 @@ moved to 0.5.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -199,9 +200,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS)
             buckets, bounds = word_buckets(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "words": pa.array([buckets[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())})
 
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")]) if len(rows) else rows
+        model = train([np.frombuffer(w, np.int32) for w in rows.column("words").to_pylist()], rows.column("toxic").to_numpy().astype(np.float64))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(hashed, "doc_id long, toxic int, words binary").toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    return train([np.frombuffer(w, np.int32) for w in rows.column("words").to_pylist()], rows.column("toxic").to_numpy().astype(np.float64))
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(hashed, "doc_id long, toxic int, words binary")
+    # The sample is bounded, so one task can take it. The driver only gets the model.
+    found = rows.repartition(1).mapInArrow(trained, "model binary").head() if not rows.isEmpty() else None
+    return pickle.loads(found.model) if found else train([], np.zeros(0))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
