@@ -160,15 +160,10 @@ def dst_dedup(series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
 # ---------------------------------------------------------------- audits and flags
 
 
-def order_audit(readings: DataFrame) -> DataFrame:
-    """Accepted lines whose time is earlier than the previous accepted line of the file."""
-    lines = readings.select("site", "file_name", "line_no", "ts_utc").distinct()
-    w = Window.partitionBy("site", "file_name").orderBy("line_no")
-    return (
-        lines.withColumn("prev_ts_utc", F.lag("ts_utc").over(w))
-        .where(F.col("ts_utc") < F.col("prev_ts_utc"))
-        .select("site", "file_name", "line_no", "ts_utc", "prev_ts_utc")
-    )
+def order_audit(lines: DataFrame, file: Sequence[str] = ("site", "file_name")) -> DataFrame:
+    """Accepted lines whose time is earlier than the previous accepted line of the same ``file``."""
+    w = Window.partitionBy(*file).orderBy("line_no")
+    return lines.withColumn("prev_ts_utc", F.lag("ts_utc").over(w)).where(F.col("ts_utc") < F.col("prev_ts_utc"))
 
 
 def is_mapped(signal: Column) -> Column:

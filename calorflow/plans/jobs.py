@@ -108,7 +108,10 @@ def select_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return series.order_audit(logger_readings(spark, folder))
+    # Names repeat, so a file is told from others by what it holds and when it came, too.
+    files = telemetry.logger_files(spark, folder).withColumn("site", F.struct("site", "received_at", F.xxhash64("body").alias("body")))
+    lines = logger.parsed_lines(files).where("reason IS NULL").select("site", "file_name", "line_no", "ts_utc")
+    return series.order_audit(lines).select("site.site", "file_name", "line_no", "ts_utc", "prev_ts_utc")
 
 
 # ---------------------------------------------------------------- 15 s series

@@ -3,8 +3,10 @@
 import os
 import zipfile
 
+from helpers import T0, files_df
 from pyspark.sql import functions as F
 
+from calorflow.plans import jobs
 from calorflow.sources import landing, logger, weather
 from calorflow.streaming.logger_stream import stream_ingest
 from calorflow.tables import read_store
@@ -40,6 +42,15 @@ def test_logger_files_land_one_after_another(spark, tmp_path):
     assert sorted((r.site, r.file_name, r.value) for r in batch.collect()) == want
 
 
+def test_order_is_audited_file_by_file(spark, tmp_path):
+    """Two deliveries under one name: only the second has a step back."""
+    line = "D;24/03/04 10:0{}:00;1;1;0"
+    bodies = ["\n".join([*BODY.split("\n")[:4], *map(line.format, minutes)]) for minutes in ([5, 6, 7], [1, 3, 2])]
+    files_df(spark, [("a", "x.txt", T0, body) for body in bodies]).write.parquet(str(tmp_path / "logger_files.parquet"))
+    got = jobs.order_audit(spark, str(tmp_path)).collect()
+    assert [(r.site, r.line_no, r.ts_utc.minute, r.prev_ts_utc.minute) for r in got] == [("a", 7, 2, 3)]
+
+
 def test_soil_archives(spark, tmp_path):
     def pack(name, **members):
         with zipfile.ZipFile(tmp_path / name, "w") as archive:
