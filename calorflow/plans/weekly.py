@@ -60,8 +60,9 @@ def repaired_dense(dense: DataFrame, w: Weather) -> DataFrame:
     """Repaired 15 s series (long), NULL in slots with nothing logged."""
     gauge, counter = is_interpolable_gauge(F.col("signal")), is_counter(F.col("signal"))
     filled = series.fill_short_gaps(dense.where(gauge)).unionByName(series.repaired_counters(dense))
-    kept = series.drop_empty_rows(filled.unionByName(dense.where(~gauge & ~counter))).select("site", "ts_utc", F.lit(True).alias("_kept"))
-    filled = blank_outages(filled, kept)
+    filled = stage(filled.unionByName(dense.where(~gauge & ~counter)), "filled")
+    kept = series.drop_empty_rows(filled).select("site", "ts_utc", F.lit(True).alias("_kept"))
+    filled = blank_outages(filled.where(gauge | counter), kept)
 
     tgas = filled.where(F.col("signal") == GAS_IN_TEMP).select("site", "ts_utc", "value")
     soil = enrich.soil_to_site(tgas.select("site", "ts_utc"), w.sites, w.soil)
@@ -90,7 +91,8 @@ def reported_weather(local: DataFrame, station: DataFrame) -> DataFrame:
     hourly_air = energy.hourly(local.select("site", "minute", "air_temp"), guarded_means=["air_temp"])
     weather = enrich.weather_override(local, hourly_air.select("site", "hour", F.col("air_temp").alias("value")), station)
     weather = stage(weather.withColumnRenamed("replaced", "station_weather"), "weather")
-    air = series.fill_all_gaps(despiking.despike(weather.select("site", "minute", F.col("air_temp").alias("value"))), keys=("site",), ts="minute")
+    air = stage(despiking.despike(weather.select("site", "minute", F.col("air_temp").alias("value"))), "air")
+    air = series.fill_all_gaps(air, keys=("site",), ts="minute")
     return weather.drop("air_temp").join(air.withColumnRenamed("value", "air_temp"), ["site", "minute"])
 
 
