@@ -37,6 +37,10 @@ RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ENTRIES = 20, 2
 #: Members of a bucket that are all paired with each other.
 ALL_PAIRED = 3
+#: Pairs of a document that are aligned before groups are joined for the first time, and by how much
+#: this number grows until the next time. More at a time means fewer jobs, but more pairs whose
+#: groups others would have joined.
+PAIRS_AT_FIRST, PAIRS_GROW = 5, 8
 #: Cells in which runs are counted to sort them. With more runs than cells, more pairs are looked at;
 #: the result stays the same.
 COUNT_CELLS = 1 << 22
@@ -220,7 +224,7 @@ def pairs_between_groups(texts: DataFrame, groups: DataFrame, similarity: float)
 
 
 def aligned_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (doc, other) whose texts are alike enough."""
+    """root and other_root of the pairs (doc, other, root, other_root) whose texts are alike enough."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,24 +232,24 @@ def aligned_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
             for a, b in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist(), strict=True):
                 a, b = (labelled_runs(np.array([xxhash.xxh3_64_intdigest(w) for w in t.encode().split()], np.uint64)) for t in (a, b))
                 keep.append(alignment_similarity(a, b, similarity) >= similarity)
-            yield batch.select(["doc", "other"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["root", "other_root"]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(texts, "doc").join(texts.toDF("other", "other_text"), "other")
-    return both.select("doc", "other", "text", "other_text").mapInArrow(verified, "doc long, other long")
+    return both.select("root", "other_root", "text", "other_text").mapInArrow(verified, "root long, other_root long")
 
 
 def joined_groups(groups: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``groups`` (doc, root) after joining those that have a pair (doc, other, place) of texts alike enough."""
-    first, last = 1, pairs.agg(F.max("place")).head()[0] or 0
-    while first <= last:
-        # Twice as many pairs of a document each time, if its group and the other's still differ.
-        due = pairs.where(F.col("place").between(first, 2 * first - 1)).join(groups, "doc").join(groups.toDF("other", "other_root"), "other").where("root != other_root")
-        links = written(aligned_links(due.select("doc", "other"), texts, similarity), "links")
-        first *= 2
+    done, last = 0, pairs.agg(F.max("place")).head()[0] or 0
+    while done < last:
+        # More pairs of a document each time, if its group and the other's still differ.
+        upto = PAIRS_AT_FIRST if not done else done * PAIRS_GROW
+        due = pairs.where((F.col("place") > done) & (F.col("place") <= upto)).join(groups, "doc").join(groups.toDF("other", "other_root"), "other").where("root != other_root")
+        links = written(aligned_links(due, texts, similarity), "links")
+        done = upto
         if links.isEmpty():
             continue
-        joined = components(links.join(groups, "doc").join(groups.toDF("other", "other_root"), "other").select(F.col("root").alias("a"), F.col("other_root").alias("b")))
-        moved = joined.toDF("root", "new_root")
+        moved = components(links).toDF("root", "new_root")
         groups = written(groups.join(moved, "root", "left").select("doc", F.coalesce("new_root", "root").alias("root")), "groups")
     return groups
 
