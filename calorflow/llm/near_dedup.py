@@ -188,8 +188,8 @@ def run_counts(texts: DataFrame) -> np.ndarray:
 
 
 def rare_runs(texts: DataFrame, similarity: float) -> DataFrame:
-    """run, doc, size and reach: the rarest runs of each of ``texts`` (doc, text), of which documents
-    that are alike enough share one.
+    """run, doc, root, size and reach: the rarest runs of each of ``texts`` (doc, root, text), of which
+    documents that are alike enough share one.
 
     ``size`` is the document's number of runs and ``reach`` how many of them are not rarer than this one.
     """
@@ -198,24 +198,24 @@ def rare_runs(texts: DataFrame, similarity: float) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in text_slices(batches):
-            found = [(np.zeros(0, np.int64),) * 4]
-            for doc, own in zip(batch.column("doc").to_pylist(), word_hashes(batch.column("text")), strict=True):
+            found = [(np.zeros(0, np.int64),) * 5]
+            for doc, root, own in zip(batch.column("doc").to_pylist(), batch.column("root").to_pylist(), word_hashes(batch.column("text")), strict=True):
                 runs = labelled_runs(own)
                 often = counts[(runs % np.uint64(COUNT_CELLS)).astype(np.int64)]
                 order = np.lexsort((runs, often))
                 reach = len(runs) - np.arange(len(runs))
                 keep = (reach >= similarity * len(runs) - 1e-6) & (often[order] > 1)
                 n = int(keep.sum())
-                found.append((runs[order][keep].view(np.int64), np.full(n, doc), np.full(n, len(runs)), reach[keep]))
+                found.append((runs[order][keep].view(np.int64), np.full(n, doc), np.full(n, root), np.full(n, len(runs)), reach[keep]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
-    names, types = ["run", "doc", "size", "reach"], [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    return texts.mapInArrow(rows, "run long, doc long, size int, reach int")
+    names, types = ["run", "doc", "root", "size", "reach"], [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return texts.mapInArrow(rows, "run long, doc long, root long, size int, reach int")
 
 
-def pairs_between_groups(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """doc and other: all pairs of ``texts`` (doc, text) in different ``groups`` that can be alike enough."""
-    runs = written(rare_runs(texts, similarity).join(groups, "doc"), "rare-runs")
+def pairs_between_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """doc and other: all pairs of ``texts`` (doc, root, text) with different roots that can be alike enough."""
+    runs = written(rare_runs(texts, similarity), "rare-runs")
     between = runs.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("run", "least")
     runs = written(runs.join(between, "run"), "shared-runs")
     a, b = runs.where("root > least").alias("a"), runs.alias("b")
@@ -272,9 +272,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     groups = joined_groups(written(nodes.select("doc", F.col("doc").alias("root")), "groups"), pairs, near, similarity)
     crowds = crowds.join(groups, "doc")
     mixed = crowds.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
-    apart = written(near.join(crowds.join(mixed, "bucket").select("doc").distinct(), "doc", "left_semi"), "apart")
+    apart = written(near.join(crowds.join(mixed, "bucket").select("doc", "root").distinct(), "doc"), "apart")
     if not apart.isEmpty():
-        groups = joined_groups(groups, written(_placed(pairs_between_groups(apart, groups, similarity)), "pairs"), near, similarity)
+        groups = joined_groups(groups, written(_placed(pairs_between_groups(apart, similarity)), "pairs"), near, similarity)
     firsts = equal.select("words", "doc").join(groups, "doc", "left").select("words", F.coalesce("root", "doc").alias("group_id"))
     return sketched.select("doc_id", "words").join(firsts, "words").select("doc_id", "group_id")
 
