@@ -34,10 +34,12 @@ def _w(keys: Sequence[str], ts: str):
 # ---------------------------------------------------------------- snapping and grid
 
 
-def snap_to_grid(readings: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
+def snap_to_grid(readings: DataFrame, step: int = SLOT_SECONDS, read_at: str | None = None) -> DataFrame:
     """Round times to the nearest ``step`` and keep, per (site, slot, signal), the last
     non-null value in arrival order (received_at, file_name, line_no).
 
+    ``read_at`` names a further column for the exact time of the latest reading of the slot.
+
     A plain aggregation: partial aggregates are combined map-side, so the shuffle carries
     at most one row per slot and signal from each task.
     """
@@ -49,9 +51,10 @@ def snap_to_grid(readings: DataFrame, step: int = SLOT_SECONDS) -> DataFrame:
             "signal",
             "value",
             F.when(F.col("value").isNotNull(), arrival).alias("arrival"),
+            *([F.col("ts_utc").alias(read_at)] if read_at else []),
         )
         .groupBy("site", "ts_utc", "signal")
-        .agg(F.max_by("value", "arrival").alias("value"))
+        .agg(F.max_by("value", "arrival").alias("value"), *([F.max(read_at).alias(read_at)] if read_at else []))
     )
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorflow.functions import registers
 from calorflow.functions.signals import AIR_TEMP, is_counter, is_interpolable_gauge
+from calorflow.functions.timecols import local_date
 from calorflow.operators import despike as despiking
-from calorflow.operators import energy, enrich, outliers, quality, reporting, rollups, series
+from calorflow.operators import demand, energy, enrich, outliers, quality, reporting, rollups, series
 from calorflow.plans import ingest, observations, telemetry
 from calorflow.plans.telemetry import Weather
 from calorflow.session import ensure_utc, scratch_dir
@@ -495,13 +496,18 @@ def calculated_report(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.calculated_columns(energy.with_site_totals(balance, sites))
 
 
+def _repaired_gauges(spark: SparkSession, folder: str, slots: DataFrame, wanted: Column) -> DataFrame:
+    """Minute values of the ``wanted`` gauges, with short gaps filled and outliers repaired."""
+    gauges = series.densify_grid(slots).where(is_interpolable_gauge(F.col("signal")) & wanted)
+    minutes = rollups.minute_rollup(series.interpolate_gaps(gauges))
+    return telemetry.stage(outliers.outlier_repair(minutes, _bounds(spark, folder)), "minutes")
+
+
 def heat_pump_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered heat and COP of each site and day beside the manufacturer's rating, from repaired minutes."""
     w = Weather.read(spark, folder)
     slots = telemetry.stage(telemetry.calibrated_slots(spark, folder), "calibrated")
-    gauges = series.densify_grid(slots).where(is_interpolable_gauge(F.col("signal")))
-    minutes = rollups.minute_rollup(series.interpolate_gaps(gauges))
-    minutes = telemetry.stage(outliers.outlier_repair(minutes, _bounds(spark, folder)), "minutes")
+    minutes = _repaired_gauges(spark, folder, slots, F.lit(True))
     wide = telemetry.stage(energy.wide_minutes(minutes, _roles_of(slots)), "wide")
     local = telemetry.local_weather(wide)
     station = enrich.site_weather_join(local.select("site", "minute"), w.sites, w.hourly)
@@ -510,6 +516,20 @@ def heat_pump_performance(spark: SparkSession, folder: str) -> DataFrame:
     return energy.pump_performance(wide, w.sites)
 
 
+def heat_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat that each site is expected to need on the days after its last reading, from how its heat
+    followed the outdoor temperature so far and from the latest weather forecasts."""
+    sites = read_table(spark, folder, "sites")
+    snapped = telemetry.stage(series.snap_to_grid(telemetry.arrivals(spark, folder), read_at="read_at"), "slots")
+    slots = telemetry.stage(enrich.calibration_rules(snapped.drop("read_at"), read_table(spark, folder, "calibration")), "calibrated")
+    minutes = _repaired_gauges(spark, folder, slots, F.col("signal").startswith("Belimo"))
+    heat = demand.daily_heat(energy.wide_minutes(minutes, _roles_of(slots)), sites)
+    lines = demand.heat_lines(heat, sites, weather_daily_parse(spark, folder))
+    last = snapped.groupBy("site").agg(local_date(F.max("read_at")).alias("last_day"))
+    forecasts = demand.latest_forecasts(weather.forecast_items(read_table(spark, folder, "forecast_pages")))
+    return demand.heat_demand_forecast(last, lines, sites, forecasts)
+
+
 def hourly_heat_and_cop(spark: SparkSession, folder: str) -> DataFrame:
     wide = _wide(spark, folder)
     sites = read_table(spark, folder, "sites")
