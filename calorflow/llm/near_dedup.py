@@ -266,11 +266,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     equal = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
     met = written(bucket_pairs(equal.where("doc IS NOT NULL")), "met")
     pairs = written(_placed(met.where("other IS NOT NULL")), "pairs")
-    crowds = met.where("other IS NULL").select("doc", "bucket")
-    nodes = pairs.select("doc").union(pairs.select("other")).union(crowds.select("doc")).distinct()
+    nodes = met.select("doc").union(pairs.select("other")).distinct()
     near = written(texts.join(nodes, texts["doc_id"] == nodes["doc"], "left_semi").dropDuplicates(["doc_id"]).toDF("doc", "text"), "near-texts")
     groups = joined_groups(written(nodes.select("doc", F.col("doc").alias("root")), "groups"), pairs, near, similarity)
-    crowds = crowds.join(groups, "doc")
+    # A document is in one bucket for each band at most, so its buckets fit a row.
+    crowds = met.where("other IS NULL").groupBy("doc").agg(F.collect_set("bucket").alias("buckets")).join(groups, "doc")
+    crowds = written(crowds.select("doc", "root", F.explode("buckets").alias("bucket")), "crowds")
     mixed = crowds.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
     apart = written(near.join(crowds.join(mixed, "bucket").select("doc", "root").distinct(), "doc"), "apart")
     if not apart.isEmpty():
