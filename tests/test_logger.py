@@ -120,3 +120,19 @@ def test_snap_rounding_boundaries(spark):
     df = spark.createDataFrame(rows, "site string, signal string, ts_utc timestamp, line_no int, file_name string, received_at timestamp, value double")
     got = sorted((r["ts_utc"].strftime("%H:%M:%S"), r["value"]) for r in series.snap_to_grid(df).collect())
     assert got == [("00:00:00", 7.0), ("00:00:15", 8.0), ("00:01:00", 57.0)]
+
+
+def test_snap_takes_the_later_file_name_of_files_received_together(spark):
+    at, slot = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 15)
+    rows = [("s", "x", slot, 9, "a", at, 1.0), ("s", "x", slot, 1, "b", at, 2.0), ("s", "x", slot, 2, "b", at, None), ("s", "y", slot, 1, "b", at, None)]
+    df = spark.createDataFrame(rows, "site string, signal string, ts_utc timestamp, line_no int, file_name string, received_at timestamp, value double")
+    snapped = series.snap_to_grid(df)
+    assert {(r["signal"], r["ts_utc"], r["value"]) for r in snapped.collect()} == {("x", slot, 2.0), ("y", slot, None)}
+    # Single readings are never sorted.
+    assert "SortAggregate" not in snapped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_line_is_taken_apart_once_for_all_its_readings(spark):
+    readings = logger.logger_readings(_files(spark)).select("site", "ts_utc", "signal", "value")
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
