@@ -1,9 +1,12 @@
 """Gap filling, counters, rollups, outliers, despiking and local time on worked cases."""
 
 import datetime as dt
+from decimal import Decimal
 
 from helpers import approx, series_df, values_of
+from pyspark.sql import functions as F
 
+from calorflow.functions.timecols import exact_mean
 from calorflow.operators import despike, outliers, rollups, series
 
 GAPPY = [None, 1, None, None, 4, None, None, None, 8, None]
@@ -139,3 +142,22 @@ def test_densify_and_null_streaks(spark):
     assert dense.count() == 7
     runs = series.null_streaks(dense).collect()
     assert [(r["length"], r["long"]) for r in runs] == [(5, True)]
+
+
+def test_densify_takes_slots_in_blocks(spark):
+    times = [dt.datetime(2024, 3, 4, 23, 57, 30), dt.datetime(2024, 3, 5, 0, 6, 15)]
+    rows = [("s", sig, t, 1, "f", dt.datetime(2024, 3, 6), v) for sig, t, v in (("x", times[0], 1.0), ("y", times[1], 2.0), ("y", times[0], None))]
+    df = spark.createDataFrame(rows, "site string, signal string, ts_utc timestamp, line_no int, file_name string, received_at timestamp, value double")
+    blocks = series.snap_to_grid(df, in_blocks=True)
+    got = series.densify_grid(blocks, with_presence=True).collect()
+    assert sorted(map(str, got)) == sorted(map(str, series.densify_grid(series.snap_to_grid(df), with_presence=True).collect()))
+    assert len(got) == 2 * 36
+    assert {(r["signal"], r["ts_utc"], r["value"]) for r in got if r["present"]} == {("x", times[0], 1.0), ("y", times[0], None), ("y", times[1], 2.0)}
+
+
+def test_mean_of_short_and_long_decimals_is_exact(spark):
+    values = [0.1, 0.2, 0.3, 1 / 3, 2e9]
+    df = series_df(spark, values)
+    exact = float(sum(Decimal(repr(v)).quantize(Decimal("1e-15")) for v in values)) / 5
+    assert df.agg(exact_mean(F.col("value"))).first()[0] == exact
+    assert df.limit(3).agg(exact_mean(F.col("value"))).first()[0] == 0.6 / 3
