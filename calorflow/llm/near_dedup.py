@@ -8,12 +8,14 @@ edits preserve. Documents that agree in both sketch entries of a band meet in a
 A bucket may hold very many copies, so its members are not all paired. They are sorted by their
 further sketch entries, which puts the most alike next to each other, and each is paired with the
 member before it and the first. Pairs are aligned, the most promising first, as long as they join
-different groups.
+different groups. Of a document's pairs from crowded buckets only the most promising are aligned.
 
 Near copies that share a long passage with many strangers can lie apart in that order. So where a
 bucket's members are still in different groups, all pairs that can be alike enough are found by a
 prefix filter: with the runs of each document sorted from rare to common, such pairs share one of
-the first, and its place limits how many more they can share.
+the first, and its place limits how many more they can share. A document left out of a large group
+would be paired with all of it, so each is first paired with one member of another group for each
+run; all pairs are formed only between the groups that are still apart then.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ENTRIES = 20, 2
 #: Members of a bucket that are all paired with each other.
 ALL_PAIRED = 3
+#: Pairs of a document that are aligned out of those that a search of all pairs can still find later.
+PROMISING = 2
 #: Pairs of a document that are aligned before groups are joined for the first time, and by how much
 #: this number grows until the next time. More at a time means fewer jobs, but more pairs whose
 #: groups others would have joined.
@@ -123,28 +127,32 @@ def sketches(texts: DataFrame) -> DataFrame:
 
 
 def _placed(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs (doc, other) with their place among the document's: those given most often come first."""
-    met = pairs.groupBy("doc", "other").agg(F.count("*").alias("times"))
-    return met.withColumn("place", F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("times"), "other"))).drop("times")
+    """Distinct pairs (doc, other) with their place among the document's: those given most often come first.
+    Of those never marked as ``needed`` only the most promising stay."""
+    met = pairs.groupBy("doc", "other").agg(F.count("*").alias("times"), F.max("needed").alias("needed"))
+    placed = met.withColumn("place", F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("times"), "other")))
+    return placed.where(F.col("needed") | (F.col("place") <= PROMISING)).select("doc", "other", "place")
 
 
 def bucket_pairs(distinct: DataFrame) -> DataFrame:
-    """doc and other: pairs that meet in a bucket. Members of buckets of which not all pairs are
-    given have a row with the bucket instead of the other document."""
+    """doc and other: pairs that meet in a bucket, ``needed`` if it may have no further members.
+    Members of buckets of which not all pairs are given have a row with the bucket instead of the
+    other document."""
     members = distinct.select("doc", "bands", F.posexplode("bands").alias("band", "value"))
     members = members.select("band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"), "doc")
-    schema = pa.schema([("doc", pa.int64()), ("other", pa.int64()), ("bucket", pa.int64())])
+    schema = pa.schema([("doc", pa.int64()), ("other", pa.int64()), ("needed", pa.bool_()), ("bucket", pa.int64())])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = first = previous = None
         size, cut, waiting = 0, True, []
         for batch in batches:
-            docs, others, buckets = [], [], []
+            docs, others, needed, buckets = [], [], [], []
             for band, value, doc in zip(*(batch.column(c).to_pylist() for c in ("band", "value", "doc")), strict=True):
                 if bucket == (band, value):
                     near = {first, previous}
                     docs += [doc] * len(near)
                     others += near
+                    needed += [size < ALL_PAIRED] * len(near)
                     buckets += [None] * len(near)
                 else:
                     # The first bucket of a task may have begun in another, and the last may go on there.
@@ -156,15 +164,16 @@ def bucket_pairs(distinct: DataFrame) -> DataFrame:
                 if cut or size > ALL_PAIRED:
                     docs += waiting
                     others += [None] * len(waiting)
+                    needed += [None] * len(waiting)
                     buckets += [value] * len(waiting)
                     waiting = []
-            yield pa.RecordBatch.from_pydict({"doc": docs, "other": others, "bucket": buckets}, schema=schema)
+            yield pa.RecordBatch.from_pydict({"doc": docs, "other": others, "needed": needed, "bucket": buckets}, schema=schema)
         if waiting:
-            yield pa.RecordBatch.from_pydict({"doc": waiting, "other": [None] * len(waiting), "bucket": [bucket[1]] * len(waiting)}, schema=schema)
+            yield pa.RecordBatch.from_pydict({"doc": waiting, "other": [None] * len(waiting), "needed": [None] * len(waiting), "bucket": [bucket[1]] * len(waiting)}, schema=schema)
 
     # Sorting by ranges splits a bucket with very many members between tasks.
     keys = ["band", "value", "next", "doc"]
-    return members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(pairs, "doc long, other long, bucket long")
+    return members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(pairs, "doc long, other long, needed boolean, bucket long")
 
 
 def run_counts(texts: DataFrame) -> np.ndarray:
@@ -213,14 +222,18 @@ def rare_runs(texts: DataFrame, similarity: float) -> DataFrame:
     return texts.mapInArrow(rows, "run long, doc long, root long, size int, reach int")
 
 
-def pairs_between_groups(texts: DataFrame, similarity: float) -> DataFrame:
-    """doc and other: all pairs of ``texts`` (doc, root, text) with different roots that can be alike enough."""
-    runs = written(rare_runs(texts, similarity), "rare-runs")
-    between = runs.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("run", "least")
-    runs = written(runs.join(between, "run"), "shared-runs")
-    a, b = runs.where("root > least").alias("a"), runs.alias("b")
+def pairs_between_groups(texts: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """doc, other and needed: pairs of ``texts`` (doc, root, text) with different roots that can be alike enough.
+
+    They are all such pairs if ``every``, or else one at most for each document and run.
+    """
+    runs = written(rare_runs(texts, similarity).select("run", F.struct("root", "doc", "size", "reach").alias("a")), "rare-runs")
+    between = runs.groupBy("run").agg(F.min("a").alias("b"), F.max("a.root").alias("most")).where("b.root < most").select("run", "b")
+    if every:
+        runs = written(runs.join(between.select("run"), "run"), "shared-runs")
+        between = runs.withColumnRenamed("a", "b")
     enough = F.least("a.reach", "b.reach") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    return a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.root") > F.col("b.root")) & enough).select("a.doc", F.col("b.doc").alias("other"))
+    return runs.join(between, "run").where((F.col("a.root") > F.col("b.root")) & enough).select("a.doc", F.col("b.doc").alias("other"), F.lit(every).alias("needed"))
 
 
 def aligned_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -270,12 +283,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     near = written(texts.join(nodes, texts["doc_id"] == nodes["doc"], "left_semi").dropDuplicates(["doc_id"]).toDF("doc", "text"), "near-texts")
     groups = joined_groups(written(nodes.select("doc", F.col("doc").alias("root")), "groups"), pairs, near, similarity)
     # A document is in one bucket for each band at most, so its buckets fit a row.
-    crowds = met.where("other IS NULL").groupBy("doc").agg(F.collect_set("bucket").alias("buckets")).join(groups, "doc")
-    crowds = written(crowds.select("doc", "root", F.explode("buckets").alias("bucket")), "crowds")
-    mixed = crowds.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
-    apart = written(near.join(crowds.join(mixed, "bucket").select("doc", "root").distinct(), "doc"), "apart")
-    if not apart.isEmpty():
-        groups = joined_groups(groups, written(_placed(pairs_between_groups(apart, similarity)), "pairs"), near, similarity)
+    crowded = written(met.where("other IS NULL").groupBy("doc").agg(F.collect_set("bucket").alias("buckets")), "crowded")
+    for every in (False, True):
+        crowds = written(crowded.join(groups, "doc").select("doc", "root", F.explode("buckets").alias("bucket")), "crowds")
+        mixed = crowds.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
+        apart = written(near.join(crowds.join(mixed, "bucket").select("doc", "root").distinct(), "doc"), "apart")
+        if apart.isEmpty():
+            break
+        groups = joined_groups(groups, written(_placed(pairs_between_groups(apart, similarity, every)), "pairs"), near, similarity)
     firsts = equal.select("words", "doc").join(groups, "doc", "left").select("words", F.coalesce("root", "doc").alias("group_id"))
     return sketched.select("doc_id", "words").join(firsts, "words").select("doc_id", "group_id")
 

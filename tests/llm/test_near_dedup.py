@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 from texts import ODD, documents, prose
 
+from calorflow.llm import near_dedup
 from calorflow.llm.components import components
 from calorflow.llm.near_dedup import alignment_similarity, drop_near_duplicates, labelled_runs, near_duplicate_groups
 
@@ -62,6 +63,21 @@ def test_near_copies_among_strangers_with_the_same_passage(spark):
     assert got == want
 
 
+def test_copies_of_one_text_are_paired_a_few_times_each(spark, monkeypatch):
+    looked_at, joined = [], near_dedup.joined_groups
+
+    def counted(groups, pairs, texts, similarity):
+        looked_at.append(pairs.count())
+        return joined(groups, pairs, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "joined_groups", counted)
+    base = prose(77, 200)
+    docs = documents(spark, [base] + [edited(base, i, 1 + i % 3) for i in range(400)])
+    groups = near_duplicate_groups(docs).collect()
+    assert {r.group_id for r in groups} == {min(r.doc_id for r in groups)}
+    assert sum(looked_at) < 4 * len(groups)
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "a b"), (5, "a b"), (None, "a b"), (None, "c"), (7, "a  b")], "doc_id long, text string")
     assert near_duplicate_groups(docs.limit(0)).collect() == []
