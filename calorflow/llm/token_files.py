@@ -27,6 +27,8 @@ from calorflow.tables import read_table
 END_ID = 1
 #: Passes over a shard, most new symbols of a pass, and how often a pair must occur to get one.
 PASSES, RULES_A_PASS, LEAST_COUNT = 5, 8192, 12
+#: Size of the table in which a pass looks up the pairs that get a symbol.
+HASH_BITS = 18
 
 SHARD_SCHEMA = "first_doc long, part int, n_ids long, first_rule int, doc_ids array<long>, doc_symbols array<int>, doc_tokens array<int>, rules binary, rule_lengths binary, symbols binary"
 _SHARD_ARROW = pa.schema(
@@ -34,6 +36,26 @@ _SHARD_ARROW = pa.schema(
 )
 
 
+def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``pairs`` has one of the sorted ``chosen``, and which.
+
+    A table of hashes rules out most other pairs and names the chosen one; only pairs whose place in
+    the table is taken by another are searched for.
+    """
+    hashes = lambda values: (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
+    table = np.full(1 << HASH_BITS, -1, np.int32)
+    table[hashes(chosen)] = np.arange(len(chosen))
+    at = table[hashes(pairs)]
+    where = np.flatnonzero(at >= 0)
+    at = at[where]
+    found = pairs[where]
+    other = np.flatnonzero(chosen[at] != found)
+    at[other] = np.minimum(np.searchsorted(chosen, found[other]), len(chosen) - 1)
+    same = np.ones(len(at), bool)
+    same[other] = chosen[at[other]] == found[other]
+    return where[same], at[same]
+
+
 def pair_grammar(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Compress ids whose documents end before ``doc_ends``.
 
@@ -60,13 +82,13 @@ def pair_grammar(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.
         if len(frequent) > RULES_A_PASS:
             frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_A_PASS]])
         chosen = found[frequent]
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        where = np.flatnonzero(chosen[at] == pairs)
+        where, at = _occurrences(pairs, chosen)
         # Of neighbouring occurrences, which overlap, every other one is taken.
         run_start = np.concatenate([[True], np.diff(where) > 1])
         offset = np.arange(len(where)) - np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
-        where = where[offset % 2 == 0]
-        symbols[where] = first_rule + n_rules + at[where]
+        taken = (offset & 1) == 0
+        where, at = where[taken], at[taken]
+        symbols[where] = first_rule + n_rules + at
         last[where] = last[where + 1]
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False

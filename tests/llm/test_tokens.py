@@ -53,6 +53,14 @@ def test_grammar_round_trip_and_ranges():
             assert np.array_equal(shard.doc_range(d, start, n), own[start : start + n]), (d, start, n)
 
 
+def test_chosen_pairs_are_found_where_hashes_collide(monkeypatch):
+    monkeypatch.setattr(token_files, "HASH_BITS", 4)
+    pairs = np.random.default_rng(4).integers(-1, 300, 5000)
+    chosen = np.arange(0, 300, 7)
+    where, at = token_files._occurrences(pairs, chosen)
+    assert np.array_equal(where, np.flatnonzero(np.isin(pairs, chosen))) and np.array_equal(chosen[at], pairs[where])
+
+
 def test_packing_places_every_id_once_without_padding(spark, word_file):
     docs = documents(spark, start=3, offset="y")
     rows = packing.pack_documents(docs, word_file).collect()
