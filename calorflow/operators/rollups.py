@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calorflow.functions.signals import is_counter
-from calorflow.functions.timecols import SLOT_SECONDS, exact_mean, exact_mean_of, hour_of, minute_of, round_half_even
+from calorflow.functions.timecols import SLOT_SECONDS, exact_mean, hour_of, minute_of, round_half_even
+from calorflow.operators.blocks import minute_values
 from calorflow.operators.series import BLOCK_SLOTS
 
 NULL_RUN = 5
@@ -38,12 +39,10 @@ SLOTS_A_MINUTE = 60 // SLOT_SECONDS
 def minutes_of_blocks(blocks: DataFrame) -> DataFrame:
     """:func:`minute_rollup` of a dense 15 s series in blocks of slots (:func:`calorflow.operators.series.dense_blocks`).
     A minute lies within a block, so nothing is shuffled or grouped."""
-    minutes = blocks.select("site", "signal", "_start", "_present", "_grid", "_values", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SLOTS // SLOTS_A_MINUTE - 1))).alias("_m"))
-    values = [F.get("_values", F.col("_m") * SLOTS_A_MINUTE + i).alias(f"_{i}") for i in range(SLOTS_A_MINUTE)]
-    logged = F.expr(f"shiftright(_present | _grid, _m * {SLOTS_A_MINUTE}) & {(1 << SLOTS_A_MINUTE) - 1}") != 0
-    rows = minutes.where(logged).select("site", "signal", F.timestamp_micros(F.col("_start") + F.col("_m") * 60_000_000).alias("minute"), *values)
-    found = [F.col(f"_{i}") for i in range(SLOTS_A_MINUTE)]
-    return rows.select("site", "signal", "minute", F.when(is_counter(F.col("signal")), F.coalesce(*found)).otherwise(exact_mean_of(found)).alias("value"))
+    rows = blocks.select("site", "signal", "_start", F.expr("_present | _grid").alias("_slots"), is_counter(F.col("signal")).alias("_counter"), "_values")
+    minutes = rows.mapInArrow(minute_values(SLOTS_A_MINUTE), rows.schema).select("site", "signal", "_start", "_slots", F.posexplode("_values").alias("_m", "value"))
+    logged = F.expr(f"shiftright(_slots, _m * {SLOTS_A_MINUTE}) & {(1 << SLOTS_A_MINUTE) - 1}") != 0
+    return minutes.where(logged).select("site", "signal", F.timestamp_micros(F.col("_start") + F.col("_m") * 60_000_000).alias("minute"), "value")
 
 
 def null_run_flag(value: Column, keys: Sequence[str], ts: str = "minute", run: int = NULL_RUN) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_logger import BODY, RECEIVED
 
 from calorflow.functions.timecols import SLOT_SECONDS
-from calorflow.operators import rollups, series
+from calorflow.operators import chunks, rollups, series
 from calorflow.sources import logger
 
 # Made-up lines with faults: repeated and unknown numbers, times that do not exist, odd tokens and line ends.
@@ -59,3 +59,16 @@ def test_later_line_counts_in_files_of_one_name_received_together(spark):
     # The second file lacks a line, so line 7 of the first one is the last for 10:00:15.
     found = slots.where((F.second("ts_utc") == 15) & (F.col("signal") == "Itron Gas volume 1")).collect()
     assert [r["value"] for r in found] == [50.25]
+
+
+def test_gaps_are_filled_alike_in_blocks_and_slots(spark, monkeypatch):
+    start = dt.datetime(2024, 3, 4, 10, 1)
+    values = [None] * 7 + [1.0, 2.5] + [None] * 20 + [4.0] + [None] * 21 + [0.1, None, 0.4] + [None] * 90 + [3.0, 1 / 3, None, 2e9, None]
+    rows = [("s1", name, start + dt.timedelta(seconds=15 * i), v) for name, shift in (("a", 0), ("b", 3)) for i, v in enumerate(values[shift:] + values[:shift])]
+    slots = spark.createDataFrame(rows, "site string, signal string, ts_utc timestamp, value double")
+    blocks = series.dense_blocks(slots)
+    for seconds, gap, head in ((chunks.CHUNK_SECONDS, 20, 20), (1200, 3, 8)):
+        monkeypatch.setattr(chunks, "CHUNK_SECONDS", seconds)
+        filled, expected = series.fill_short_gaps(blocks, gap, head), series.fill_short_gaps(slots, gap, head)
+        assert _rows(series.list_dense(filled)) == _rows(expected)
+        assert _rows(rollups.minutes_of_blocks(filled)) == _rows(rollups.minute_rollup(expected))
