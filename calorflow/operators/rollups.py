@@ -68,7 +68,9 @@ def hour_rollup(minutes: DataFrame, deltas: DataFrame | None = None) -> DataFram
             "minute",
             "delta",
         )
-        m = m.join(d, ["site", "signal", "minute"], "left")
+        # Only counters have increments, so gauges are not shuffled for them.
+        counts = F.coalesce(is_counter(F.col("signal")), F.lit(False))
+        m = m.where(counts).join(d, ["site", "signal", "minute"], "left").unionByName(m.where(~counts), allowMissingColumns=True)
     else:
         m = m.withColumn("delta", F.lit(None).cast("double"))
     keys = ["site", "signal", "hour"]
