@@ -8,6 +8,7 @@ from test_logger import BODY, RECEIVED
 
 from calorflow.functions.timecols import SLOT_SECONDS
 from calorflow.operators import chunks, rollups, series
+from calorflow.plans import telemetry
 from calorflow.sources import logger
 
 # Made-up lines with faults: repeated and unknown numbers, times that do not exist, odd tokens and line ends.
@@ -72,3 +73,11 @@ def test_gaps_are_filled_alike_in_blocks_and_slots(spark, monkeypatch):
         filled, expected = series.fill_short_gaps(blocks, gap, head), series.fill_short_gaps(slots, gap, head)
         assert _rows(series.list_dense(filled)) == _rows(expected)
         assert _rows(rollups.minutes_of_blocks(filled)) == _rows(rollups.minute_rollup(expected))
+
+
+def test_snapshot_of_blocks_holds_the_slots(spark, tmp_path):
+    blocks = series.merge_blocks(logger.slot_blocks(_files(spark), SLOT_SECONDS, series.BLOCK_SLOTS))
+    stored = telemetry.audit_snapshot(series.dense_blocks(blocks), str(tmp_path / "dense"))
+    listed = series.densify_grid(series.list_slots(blocks))
+    assert stored.columns == [*listed.columns, "day"]
+    assert _rows(stored.drop("day")) == _rows(listed)
